@@ -52,3 +52,27 @@ def local_session(app: str = "courtside", cores: str = "*", partitions: int = 8)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its Arrow functions.
+
+    On a cluster where the package is installed on every executor this adds
+    nothing new; otherwise the package is zipped once per application and
+    added with ``addPyFile``.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    build = tempfile.mkdtemp(prefix="courtside-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(build, "courtside"), "zip", root_dir=os.path.dirname(package_dir), base_dir="courtside"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
