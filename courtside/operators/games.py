@@ -198,3 +198,44 @@ def rebounds_by_player(plays: DataFrame) -> DataFrame:
     return credited.groupBy("team", "player").agg(
         F.sum("o").cast("long").alias("offensive_rebounds"), F.sum("d").cast("long").alias("defensive_rebounds")
     )
+
+
+def possession_outcome() -> F.Column:
+    """How a possession ended, by first match: turnover, made field goal, free throws, missed field goal, other."""
+    return (
+        F.when(F.col("turnover") > 0, F.lit("turnover"))
+        .when(F.col("made_shot") > 0, F.lit("made_field_goal"))
+        .when(F.col("free_throw_attempt") > 0, F.lit("free_throws"))
+        .when(F.col("shot_attempt") > 0, F.lit("missed_field_goal"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def possession_outcomes(poss: DataFrame) -> DataFrame:
+    """Per outcome: possessions, share of all possessions, points and seconds per possession.
+
+    Possessions with a NULL owner are left out. Seconds are start minus end
+    clock; the exact median keeps one count per distinct duration, which is
+    bounded by the game length.
+    """
+    owned = poss.filter(F.col("poss_team").isNotNull()).select(
+        possession_outcome().alias("outcome"),
+        "possession_points",
+        (F.col("possession_start_time") - F.col("possession_end_time")).alias("seconds"),
+    )
+    per = owned.groupBy("outcome").agg(
+        F.count(F.lit(1)).cast("long").alias("possessions"),
+        F.avg("possession_points").cast("double").alias("points_per_possession"),
+        F.avg("seconds").cast("double").alias("mean_seconds"),
+        F.median(F.col("seconds").cast("double")).cast("double").alias("median_seconds"),
+    )
+    # One row per outcome, five at most, so the share is taken over a tiny frame.
+    total = F.sum("possessions").over(Window.partitionBy(F.lit(0)))
+    return per.select(
+        "outcome",
+        "possessions",
+        (F.col("possessions") / total).cast("double").alias("share"),
+        "points_per_possession",
+        "mean_seconds",
+        "median_seconds",
+    )

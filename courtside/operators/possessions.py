@@ -10,9 +10,9 @@ drop every game whose possession points fail to reproduce its home score.
 
 Physical plan: copies are collapsed first (see ``runs``), which is one
 aggregate with map-side combine. The per-game windows then share a single
-exchange on ``game_id`` and run over class rows, a bounded number per game.
-Aggregation and validation reuse that partitioning, so the whole pipeline has
-two exchanges and no Python evaluation.
+exchange on ``game_id`` and a single sort, and run over class rows, a
+bounded number per game. Aggregation and validation reuse that partitioning,
+so the whole pipeline has two exchanges and no Python evaluation.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ class Stages:
 
     sequenced: DataFrame  # every class row, with seq and both score repairs and deltas
     kept: DataFrame  # live class rows
-    units: DataFrame  # kept rows split by scoring side, owner resolved and numbered
+    units: DataFrame  # kept rows as units by scoring side, owner resolved and numbered
 
 
 def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> Stages:
@@ -121,7 +121,7 @@ def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> St
     )
     kept = sequenced.filter(F.coalesce(live, F.lit(False)) | F.coalesce(unscored, F.lit(False)))
 
-    units = _resolve(_split(kept), game_seconds)
+    units = _resolve(kept, w, game_seconds)
     return Stages(sequenced=sequenced, kept=kept, units=units)
 
 
@@ -133,61 +133,85 @@ def _opening_length(game_seconds: int) -> Column:
     )
 
 
-def _split(kept: DataFrame) -> DataFrame:
-    """One unit per scoring side, or one with zero deltas for a non-scoring play."""
+def _resolve(kept: DataFrame, w: Window, game_seconds: int) -> DataFrame:
+    """Owner, owner changes, possession ids and starting clock, then one row per unit.
+
+    A play on which both scores move counts as two units, the home half
+    before the away half. Both halves stay on one row through the windows,
+    so every window here shares the sequence order and its sort; the halves
+    become separate rows only at the end.
+    """
     hp, ap = F.col("home_points_play"), F.col("away_points_play")
     home_moved = F.coalesce(hp != 0, F.lit(False))
     away_moved = F.coalesce(ap != 0, F.lit(False))
-    zero = F.lit(0)
+    split = home_moved & away_moved
+    obv = F.col("poss_team_obvious")
+    step1 = kept.select(
+        "*",
+        split.alias("_split"),
+        F.lag(obv, 1).over(w).alias("_obv1"),
+        F.lag(obv, 2).over(w).alias("_obv2"),
+        F.lag(split, 1).over(w).alias("_split1"),
+        F.lag("secs_remaining").over(w).alias("_secs1"),
+    )
+    # Two units back is the previous row's home half when that row was split.
+    back2 = F.when(F.coalesce(F.col("_split1"), F.lit(False)), F.col("_obv1")).otherwise(F.col("_obv2"))
+    poss1 = (
+        F.when(home_moved, F.col("home"))
+        .when(away_moved, F.col("away"))
+        .otherwise(F.coalesce(obv, F.col("_obv1"), back2))
+    )
+    step2 = step1.withColumn("_poss1", poss1).withColumn(
+        "_poss_last", F.when(F.col("_split"), F.col("away")).otherwise(F.col("_poss1"))
+    )
+    prev = F.lag("_poss_last").over(w)
+    change1 = F.when(prev.isNull(), F.lit(1)).when(prev != F.col("_poss1"), F.lit(1)).otherwise(F.lit(0))
+    change2 = F.when(
+        F.col("_split"),
+        F.when(F.col("_poss1").isNull(), F.lit(1)).when(F.col("_poss1") != F.col("away"), F.lit(1)).otherwise(F.lit(0)),
+    )
+    step3 = step2.withColumn("_change1", change1).withColumn("_change2", change2)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = (F.col("_change1") + F.coalesce(F.col("_change2"), F.lit(0))) * F.col(runs.WEIGHT)
+    step4 = step3.withColumn("_pid_end", F.sum(changes).over(upto))
 
-    def part(h, a, idx):
-        return F.struct(h.alias("_hp"), a.alias("_ap"), F.lit(idx).alias("_part"))
+    first = F.col("seq") == 1
+    start1 = F.when(first, F.lit(game_seconds)).otherwise(F.col("_secs1")).cast("int")
+    start2 = F.when(first, F.lit(game_seconds)).otherwise(F.col("secs_remaining")).cast("int")
+    zero = F.lit(0)
 
-    parts = (
-        F.when(home_moved & away_moved, F.array(part(hp, zero, 0), part(zero, ap, 1)))
-        .when(home_moved, F.array(part(hp, zero, 0)))
-        .when(away_moved, F.array(part(zero, ap, 0)))
-        .otherwise(F.array(part(zero, zero, 0)))
-    )
-    others = [c for c in kept.columns if c not in ("home_points_play", "away_points_play")]
-    return (
-        kept.select(*others, F.inline(parts))
+    def unit(h, a, owner, change, start, part):
+        return F.struct(
+            h.alias("_hp"),
+            a.alias("_ap"),
+            owner.alias("poss_team"),
+            change.alias("change_in_possession"),
+            start.alias("starting_secs"),
+            F.lit(part).alias("_part"),
+        )
+
+    u1 = unit(
+        F.when(home_moved, hp).otherwise(zero),
+        F.when(home_moved, zero).when(away_moved, ap).otherwise(zero),
+        F.col("_poss1"),
+        F.col("_change1"),
+        start1,
+        0,
+    )
+    u2 = F.when(F.col("_split"), unit(zero, ap, F.col("away"), F.col("_change2"), start2, 1))
+    units = F.filter(F.array(u1, u2), lambda u: u.isNotNull())
+    keep = [c for c in step4.columns if c not in ("home_points_play", "away_points_play")]
+    exploded = (
+        step4.select(*keep, F.inline(units))
         .withColumnRenamed("_hp", "home_points_play")
         .withColumnRenamed("_ap", "away_points_play")
         .withColumn("points", F.col("home_points_play") + F.col("away_points_play"))
     )
-
-
-def _resolve(units: DataFrame, game_seconds: int) -> DataFrame:
-    """Owner, owner changes, possession ids and starting clock over kept units."""
-    w = Window.partitionBy("game_id").orderBy("seq", "_part")
-    obv = F.col("poss_team_obvious")
-    poss = (
-        F.when(F.col("home_points_play") != 0, F.col("home"))
-        .when(F.col("away_points_play") != 0, F.col("away"))
-        .otherwise(F.coalesce(obv, F.lag(obv, 1).over(w), F.lag(obv, 2).over(w)))
-    )
-    step1 = units.select(
-        "*",
-        poss.alias("poss_team"),
-        F.when(F.col("seq") == 1, F.lit(game_seconds))
-        .otherwise(F.lag("secs_remaining").over(w))
-        .cast("int")
-        .alias("starting_secs"),
-    )
-    prev = F.lag("poss_team").over(w)
-    step2 = step1.withColumn(
-        "change_in_possession",
-        F.when(prev.isNull(), F.lit(1)).when(prev != F.col("poss_team"), F.lit(1)).otherwise(F.lit(0)),
-    )
-    by_seq = Window.partitionBy("game_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    change_w = F.col("change_in_possession") * F.col(runs.WEIGHT)
-    step3 = step2.withColumn("_pid_end", F.sum(change_w).over(by_seq))
     # A middle block whose copies each change owner stands for one possession
     # per copy ("span"); otherwise its copies share one possession ("mult").
     spans = F.col("change_in_possession") == 1
     away = F.col("poss_team") == F.col("away")
-    return step3.select(
+    return exploded.select(
         "*",
         (F.col("_pid_end") - (F.col(runs.WEIGHT) - 1) * F.col("change_in_possession")).alias("_pid_first"),
         F.when(spans, F.col(runs.WEIGHT)).otherwise(F.lit(1)).cast("long").alias("_span"),
@@ -433,7 +457,7 @@ def keep_live_plays(plays: DataFrame) -> DataFrame:
 
 
 def _split_rows(plays: DataFrame) -> DataFrame:
-    return _per_copy(_split(build_stages(plays).kept))
+    return _per_copy(build_stages(plays).units)
 
 
 def scoring_plays(plays: DataFrame) -> DataFrame:

@@ -375,3 +375,8 @@ def combine_games(spark, data_dir):
 def read_play_table(spark, data_dir, date_from=None, date_to=None):
     path = f"{data_dir.rstrip('/')}/plays.parquet"
     return TB.read_play_table(spark, path, date_from, date_to)
+
+
+def possession_outcomes(spark, data_dir):
+    """How validated possessions end, and how long each kind takes."""
+    return GM.possession_outcomes(possessions(spark, data_dir))
