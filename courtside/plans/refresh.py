@@ -168,10 +168,10 @@ def refresh_possession_table(files: DataFrame, plays_target: str, store: str) ->
     plays = TB.read_play_table(spark, plays_target)
     fresh = PO.possessions(select_games(plays, touched))
     TB.replace_games(fresh, store, touched, POSSESSION_COLUMNS)
-    return spark.read.parquet(store).select(*POSSESSION_COLUMNS)
+    return TB.read_possession_store(spark, store)
 
 
 def build_possession_store(plays: DataFrame, store: str) -> DataFrame:
     """Write possessions over plays as a date-partitioned store."""
     PO.possessions(plays).write.mode("overwrite").partitionBy(TB.PARTITION_COLUMN).parquet(store)
-    return plays.sparkSession.read.parquet(store).select(*POSSESSION_COLUMNS)
+    return TB.read_possession_store(plays.sparkSession, store)
