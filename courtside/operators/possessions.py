@@ -58,12 +58,13 @@ def sequence_order() -> list[Column]:
     ]
 
 
-def opening_points() -> Column:
-    """Points of a play from its flags: 3 for a made three, 1 for a made free throw, 2 for another make."""
+def opening_points(text: Column) -> Column:
+    """Points of a play from its lower-cased text: 3 for a made three, 1 for a made free throw, 2 for another make."""
+    made = text.contains("made")
     return (
-        F.when((F.col("made_shot") == 1) & (F.col("shot_3pt_flag") == 1), F.lit(3))
-        .when(F.col("made_free_throw") == 1, F.lit(1))
-        .when(F.col("made_shot") == 1, F.lit(2))
+        F.when(made & text.contains("three point"), F.lit(3))
+        .when(text.contains("made free throw"), F.lit(1))
+        .when(made, F.lit(2))
         .otherwise(F.lit(0))
     )
 
@@ -87,32 +88,40 @@ def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> St
 
     w = Window.partitionBy("game_id").orderBy(*sequence_order())
     seq_end = F.sum(runs.WEIGHT).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end_row = F.coalesce(ld.contains(rules.END_OF_PERIOD), F.lit(False))
+    pts = opening_points(ld)
+    # One window computes both score repairs and the deltas: the previous
+    # row's repaired score is rebuilt from lags one and two rows back.
     step1 = classes.select(
         "*",
         (seq_end - F.col(runs.WEIGHT) + 1).alias("seq"),
-        F.lag("home_score").over(w).alias("_prev_home_raw"),
-        F.lag("away_score").over(w).alias("_prev_away_raw"),
+        F.row_number().over(w).alias("_rn"),
+        *[F.lag(c, k).over(w).alias(f"_{c}{k}") for c in ("home_score", "away_score") for k in (1, 2)],
+        F.lag(end_row, 1).over(w).alias("_end1"),
+        F.lag("action_team", 1).over(w).alias("_action1"),
+        F.lag(pts, 1).over(w).alias("_pts1"),
         *T.event_flags(ld),
         T.obvious_owner(ld, F.col("home"), F.col("away"), F.col("action_team")).alias("poss_team_obvious"),
-        F.coalesce(ld.contains(rules.END_OF_PERIOD), F.lit(False)).alias("_end_row"),
+        end_row.alias("_end_row"),
     )
-    pts = opening_points()
-    first = F.col("seq") == 1
-    rep_home = (
-        F.when(F.col("_end_row"), F.col("_prev_home_raw"))
-        .when(first & (F.col("action_team") == "home"), pts)
-        .otherwise(F.col("home_score"))
-    )
-    rep_away = (
-        F.when(F.col("_end_row"), F.col("_prev_away_raw"))
-        .when(first & (F.col("action_team") == "away"), pts)
-        .otherwise(F.col("away_score"))
+
+    def repaired(side: str, end, first, action, points, own, prev) -> Column:
+        return F.when(end, prev).when(first & (action == side), points).otherwise(own).cast("int")
+
+    first, second = F.col("_rn") == 1, F.col("_rn") == 2
+    step2 = step1.select(
+        "*",
+        F.col("_home_score1").alias("_prev_home_raw"),
+        F.col("_away_score1").alias("_prev_away_raw"),
+        repaired("home", F.col("_end_row"), first, F.col("action_team"), pts, F.col("home_score"), F.col("_home_score1")).alias("_rep_home"),
+        repaired("away", F.col("_end_row"), first, F.col("action_team"), pts, F.col("away_score"), F.col("_away_score1")).alias("_rep_away"),
+        repaired("home", F.coalesce(F.col("_end1"), F.lit(False)), second, F.col("_action1"), F.col("_pts1"), F.col("_home_score1"), F.col("_home_score2")).alias("_rep_home1"),
+        repaired("away", F.coalesce(F.col("_end1"), F.lit(False)), second, F.col("_action1"), F.col("_pts1"), F.col("_away_score1"), F.col("_away_score2")).alias("_rep_away1"),
     )
-    step2 = step1.withColumn("_rep_home", rep_home.cast("int")).withColumn("_rep_away", rep_away.cast("int"))
     sequenced = step2.select(
         "*",
-        (F.col("_rep_home") - F.coalesce(F.lag("_rep_home").over(w), F.lit(0))).alias("home_points_play"),
-        (F.col("_rep_away") - F.coalesce(F.lag("_rep_away").over(w), F.lit(0))).alias("away_points_play"),
+        (F.col("_rep_home") - F.coalesce(F.col("_rep_home1"), F.lit(0))).alias("home_points_play"),
+        (F.col("_rep_away") - F.coalesce(F.col("_rep_away1"), F.lit(0))).alias("away_points_play"),
     )
 
     live = (F.col("action_team").isNotNull() | (F.col("secs_remaining") == 0)) & ~ld.contains(rules.DEADBALL)
@@ -146,25 +155,44 @@ def _resolve(kept: DataFrame, w: Window, game_seconds: int) -> DataFrame:
     away_moved = F.coalesce(ap != 0, F.lit(False))
     split = home_moved & away_moved
     obv = F.col("poss_team_obvious")
+
+    def lagged(expr, k: int) -> Column:
+        return F.lag(expr, k).over(w)
+
+    # One window reads everything the owner fill and the change test need:
+    # obvious owners up to three rows back and the previous rows' deltas,
+    # from which the previous row's own owner is rebuilt.
     step1 = kept.select(
         "*",
         split.alias("_split"),
-        F.lag(obv, 1).over(w).alias("_obv1"),
-        F.lag(obv, 2).over(w).alias("_obv2"),
-        F.lag(split, 1).over(w).alias("_split1"),
-        F.lag("secs_remaining").over(w).alias("_secs1"),
-    )
-    # Two units back is the previous row's home half when that row was split.
-    back2 = F.when(F.coalesce(F.col("_split1"), F.lit(False)), F.col("_obv1")).otherwise(F.col("_obv2"))
-    poss1 = (
-        F.when(home_moved, F.col("home"))
-        .when(away_moved, F.col("away"))
-        .otherwise(F.coalesce(obv, F.col("_obv1"), back2))
-    )
-    step2 = step1.withColumn("_poss1", poss1).withColumn(
-        "_poss_last", F.when(F.col("_split"), F.col("away")).otherwise(F.col("_poss1"))
-    )
-    prev = F.lag("_poss_last").over(w)
+        *[lagged(obv, k).alias(f"_obv{k}") for k in (1, 2, 3)],
+        *[lagged(split, k).alias(f"_split{k}") for k in (1, 2)],
+        lagged(home_moved, 1).alias("_home_moved1"),
+        lagged(away_moved, 1).alias("_away_moved1"),
+        lagged(F.col("home"), 1).alias("_home1"),
+        lagged(F.col("away"), 1).alias("_away1"),
+        lagged(F.col("secs_remaining"), 1).alias("_secs1"),
+    )
+
+    def owner(h_moved, a_moved, home, away, own, back1, split_back1, back2) -> Column:
+        # Two units back is the previous row's home half when that row was split.
+        fill = F.when(F.coalesce(split_back1, F.lit(False)), back1).otherwise(back2)
+        return F.when(h_moved, home).when(a_moved, away).otherwise(F.coalesce(own, back1, fill))
+
+    poss1 = owner(home_moved, away_moved, F.col("home"), F.col("away"), obv, F.col("_obv1"), F.col("_split1"), F.col("_obv2"))
+    prev1 = owner(
+        F.coalesce(F.col("_home_moved1"), F.lit(False)),
+        F.coalesce(F.col("_away_moved1"), F.lit(False)),
+        F.col("_home1"),
+        F.col("_away1"),
+        F.col("_obv1"),
+        F.col("_obv2"),
+        F.col("_split2"),
+        F.col("_obv3"),
+    )
+    prev_last = F.when(F.coalesce(F.col("_split1"), F.lit(False)), F.col("_away1")).otherwise(prev1)
+    step2 = step1.withColumn("_poss1", poss1).withColumn("_prev_last", prev_last)
+    prev = F.col("_prev_last")
     change1 = F.when(prev.isNull(), F.lit(1)).when(prev != F.col("_poss1"), F.lit(1)).otherwise(F.lit(0))
     change2 = F.when(
         F.col("_split"),
