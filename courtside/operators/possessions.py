@@ -8,11 +8,13 @@ owner, filling neutral plays from the two before; number possessions by
 owner changes; take each play's starting clock; aggregate possessions; and
 drop every game whose possession points fail to reproduce its home score.
 
-Physical plan: copies are collapsed first (see ``runs``), which is one
-aggregate with map-side combine. The per-game windows then share a single
-exchange on ``game_id`` and a single sort, and run over class rows, a
-bounded number per game. Aggregation and validation reuse that partitioning,
-so the whole pipeline has two exchanges and no Python evaluation.
+Physical plan: the rows of games that hold far more rows than a game has
+plays (repeated appends) are collapsed into runs of copies first (see
+``runs``), an aggregate with map-side combine; other games skip that step.
+The per-game windows then share a single exchange on ``game_id`` and a
+single sort, and run over class rows, a bounded number per game. Aggregation
+and validation reuse that partitioning, so apart from the hot games' collapse
+the pipeline has one exchange and no Python evaluation.
 """
 
 from __future__ import annotations
@@ -81,8 +83,7 @@ class Stages:
 def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> Stages:
     ld = T.lowered("description")
     base = plays.select(*CORE_COLUMNS).withColumn("play_length", _opening_length(game_seconds))
-    collapsed = runs.collapse_copies(base, CORE_COLUMNS)
-    classes = runs.expand_classes(collapsed, head=HEAD_COPIES).withColumn(
+    classes = runs.class_rows(base, CORE_COLUMNS, head=HEAD_COPIES).withColumn(
         "_total", F.col("home_score") + F.col("away_score")
     )
 

@@ -3,9 +3,11 @@
 The play table is appended load after load, so a game can hold many exact
 copies of every play; one re-fetched game may hold a large share of all rows.
 Per-game windows would put all of those copies into one task. Instead, equal
-rows are first collapsed into one run with a copy count. The collapse is an
-ordinary aggregate, so Spark combines copies map-side before the shuffle and
-spreads the shuffle over every grouping column, never over the game alone.
+rows of such a game are first collapsed into one run with a copy count. The
+collapse is an ordinary aggregate, so Spark combines copies map-side before
+the shuffle and spreads the shuffle over every grouping column, never over the
+game alone. Games are found hot by a one-column count; the rows of all other
+games skip the collapse and its shuffle and go straight to the per-game step.
 
 The copies of a run are consecutive in every play order used here, and they
 see identical neighbours except at the run's edges. A run is therefore
@@ -58,3 +60,71 @@ def expand_classes(df: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:
 def expand_copies(df: DataFrame, weight: str = WEIGHT, *, index: str = "_i") -> DataFrame:
     """One row per copy a class row stands for, with ``index`` from 0."""
     return df.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), F.col(weight).cast("long") - 1)))
+
+
+# A real game has a few hundred plays, a few versions at most; a game past
+# this many rows is being re-appended. Only such games are collapsed.
+HOT_GAME_ROWS = 20_000
+
+# The hot games are read to the driver as literals; past this many of them
+# every game is collapsed instead.
+MAX_HOT_GAMES = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> list | None:
+    """Values of ``key`` with more than ``min_rows`` rows, or None when there are too many.
+
+    One aggregate over the key column alone, combined map-side; at most
+    MAX_HOT_GAMES + 1 values reach the driver.
+    """
+    big = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > min_rows)
+    found = [r[0] for r in big.select(key).limit(MAX_HOT_GAMES + 1).collect()]
+    return None if len(found) > MAX_HOT_GAMES else found
+
+
+def _split_hot(df: DataFrame, key: str, hot_rows: int | None):
+    """(plain rows, rows to collapse); hot_rows <= 0 collapses everything."""
+    limit = HOT_GAME_ROWS if hot_rows is None else hot_rows
+    if limit <= 0:
+        return None, df
+    hot = hot_keys(df, key, limit)
+    if hot is None:
+        return None, df
+    if not hot:
+        return df, None
+    is_hot = F.col(key).isin(hot)
+    return df.filter(~F.coalesce(is_hot, F.lit(False))), df.filter(is_hot)
+
+
+def copy_counts(df: DataFrame, columns: list[str], key: str = "game_id", hot_rows: int | None = None) -> DataFrame:
+    """Rows with ``_copies``: runs with their count for hot games, 1 for every other row.
+
+    Only rows of hot games pay for the collapse and its exchange; every
+    other game keeps its rows as they are, one copy each.
+    """
+    plain, hot = _split_hot(df.select(*columns), key, hot_rows)
+    parts = []
+    if plain is not None:
+        parts.append(plain.withColumn(COPIES, F.lit(1).cast("long")))
+    if hot is not None:
+        parts.append(collapse_copies(hot, columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def class_rows(
+    df: DataFrame, columns: list[str], key: str = "game_id", head: int = 0, tail: int = 0, hot_rows: int | None = None
+) -> DataFrame:
+    """Class rows (see module docstring) for hot games; every other row is its own class."""
+    plain, hot = _split_hot(df.select(*columns), key, hot_rows)
+    parts = []
+    if plain is not None:
+        parts.append(plain.withColumn(OFFSET, F.lit(0).cast("long")).withColumn(WEIGHT, F.lit(1).cast("long")))
+    if hot is not None:
+        parts.append(expand_classes(collapse_copies(hot, columns), head=head, tail=tail))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -43,7 +43,7 @@ def _clock_classes(details: DataFrame, game_seconds: int) -> DataFrame:
     remaining = drop_secondary_events(details).select(*CLOCK_COLUMNS)
     # The first copy is special (the opening tip); the look-ahead of the end
     # marks reaches two rows, so the last two copies are explicit.
-    classes = runs.expand_classes(runs.collapse_copies(remaining, CLOCK_COLUMNS), head=1, tail=2)
+    classes = runs.class_rows(remaining, CLOCK_COLUMNS, head=1, tail=2)
     w = Window.partitionBy("game_id").orderBy(*_clock_order())
     end = F.sum(runs.WEIGHT).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seq = classes.withColumn("play_id2", end - F.col(runs.WEIGHT) + 1)
@@ -114,7 +114,7 @@ FEED_COLUMNS = ["game_id", "play_id", "secs_remaining", "description", "possessi
 
 def _feed_numbered(plays: DataFrame) -> DataFrame:
     """Runs of feed rows with possession_change and the id of each run's last copy."""
-    collapsed = runs.collapse_copies(plays.select(*FEED_COLUMNS), FEED_COLUMNS)
+    collapsed = runs.copy_counts(plays, FEED_COLUMNS)
     before, after = F.col("possession_before"), F.col("possession_after")
     change = F.when(before.isNotNull() & after.isNotNull() & (before == after), F.lit(0)).otherwise(F.lit(1))
     w = (

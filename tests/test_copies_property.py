@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import possession_sql as S
 from courtside.operators import possessions as PO
+from courtside.operators import runs
 from courtside.operators import segmentation as SG
 from courtside.schema import PLAY_COLUMNS, PLAY_SCHEMA
 
@@ -79,6 +80,8 @@ def random_games(seed: int, games: int = 4):
                 action_team=side,
                 home_score=hs,
                 away_score=as_,
+                possession_before=rng.choice(["H", "A", None]),
+                possession_after=rng.choice(["H", "A", None]),
             )
             copies = rng.choice([1, 1, 1, 2, 3, 5, 6, 7, 12])
             rows.extend([tuple(row[c] for c in PLAY_COLUMNS)] * copies)
@@ -100,8 +103,16 @@ STEPS = [
 ]
 
 
+@pytest.fixture(params=[0, 60, None], ids=["all-collapsed", "mixed", "none-collapsed"])
+def hot_rows(request, monkeypatch):
+    """Games past this many rows are collapsed into runs: every game, some, or none."""
+    if request.param is not None:
+        monkeypatch.setattr(runs, "HOT_GAME_ROWS", request.param)
+    return request.param
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
-def test_pipeline_equals_per_row_sql(spark, seed):
+def test_pipeline_equals_per_row_sql(spark, seed, hot_rows):
     plays = spark.createDataFrame(random_games(seed), PLAY_SCHEMA).repartition(3)
     con = duck_over(plays)
     for step, sql in STEPS:
@@ -147,14 +158,23 @@ def brute_clock_possessions(rows):
 
 
 @pytest.mark.parametrize("seed", [11, 12, 13])
-def test_clock_possessions_equal_brute_force(spark, seed):
+def test_clock_possessions_equal_brute_force(spark, seed, hot_rows):
     rows = random_games(seed)
     plays = spark.createDataFrame(rows, PLAY_SCHEMA).repartition(4)
     got = SG.clock_possessions(plays).collect()
     assert_same_bag(got, brute_clock_possessions(rows))
 
 
-def test_row_order_and_partitions_do_not_matter(spark):
+def test_feed_possessions_equal_per_row_sql(spark, hot_rows):
+    from courtside.plans import reference_sql as R
+
+    plays = spark.createDataFrame(random_games(51, games=5), PLAY_SCHEMA).repartition(3)
+    con = duck_over(plays)
+    assert_same_bag(SG.number_feed_possessions(plays).collect(), con.sql(R.FEED_POSSESSIONS).fetchall())
+    assert_same_bag(SG.annotate_rebounds(plays).collect(), con.sql(R.REBOUND_ANNOTATIONS).fetchall())
+
+
+def test_row_order_and_partitions_do_not_matter(spark, hot_rows):
     rows = random_games(21, games=6)
     a = PO.possessions(spark.createDataFrame(rows, PLAY_SCHEMA).repartition(1)).collect()
     b = PO.possessions(spark.createDataFrame(list(reversed(rows)), PLAY_SCHEMA).repartition(7)).collect()

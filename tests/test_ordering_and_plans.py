@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import ordering as OR
 from courtside.operators import possessions as PO
+from courtside.operators import runs
 from courtside.plans import jobs as J
 
 
@@ -58,11 +59,15 @@ def test_preview_is_top_n(spark, sf001):
     assert [tuple(r)[1:] for r in top] == [tuple(r) for r in first]
 
 
-def test_possession_plan_has_two_exchanges_and_no_python(spark, sf001):
+@pytest.mark.parametrize("hot_rows, exchanges", [(None, 1), (0, 2)])
+def test_possession_plan_shape(spark, sf001, monkeypatch, hot_rows, exchanges):
+    """One exchange by game; a second only for collapsing the rows of hot games."""
+    if hot_rows is not None:
+        monkeypatch.setattr(runs, "HOT_GAME_ROWS", hot_rows)
     df = PO.possessions(J.plays_of(spark, sf001))
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == exchanges
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Sort [") <= 2
 
