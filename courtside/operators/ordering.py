@@ -49,7 +49,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     shared_dir(spark)
     ship_package(spark)
     cols = df.columns
-    collapsed = runs.collapse_copies(df, cols)
+    # Copies tie on every key; rows of re-appended games are collapsed so a
+    # heavily repeated row cannot pin one sort task.
+    collapsed = runs.copy_counts(df, cols) if "game_id" in cols else runs.collapse_copies(df, cols)
     tagged = collapsed.sort(*order).withColumn("_part", F.spark_partition_id())
     schema = StructType(tagged.schema.fields + [StructField("_local", LongType())])
     local = tagged.mapInArrow(_local_offsets, schema)

@@ -389,6 +389,26 @@ def possessions(plays: DataFrame, validate: str = "home", game_seconds: int = ru
     return _expand_spans(_validated_groups(groups, validate))
 
 
+def game_status(plays: DataFrame, validate: str = "home", game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
+    """Per game with possessions: ``rejected`` by validation, and ``completed``.
+
+    A game is completed when it is not rejected and one of its possessions
+    ends at clock 0. One pass over the pipeline; the per-game aggregate reuses
+    its partitioning.
+    """
+    groups = _grouped_possessions(build_stages(plays, game_seconds).units)
+    per_team_game = Window.partitionBy("game_id", "date", "home", "away")
+    audited = groups.select("*", *_audit_columns(per_team_game)).withColumn("_bad", invalid_condition(validate))
+    per_game = audited.groupBy("game_id").agg(
+        F.max(F.col("_bad").cast("int")).alias("_bad"),
+        F.max((F.col("possession_end_time") == 0).cast("int")).alias("_end"),
+    )
+    rejected = F.col("_bad") == 1
+    return per_game.select(
+        "game_id", rejected.alias("rejected"), (~rejected & (F.coalesce(F.col("_end"), F.lit(0)) == 1)).alias("completed")
+    )
+
+
 def audit_from_plays(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
     """audit_games computed on the compressed possession groups."""
     groups = _grouped_possessions(build_stages(plays, game_seconds).units)

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import games as GM
 from courtside.operators import possessions as PO
 from courtside.schema import PLAY_COLUMNS, POSSESSION_COLUMNS
 from courtside.sources import game_files as GF
@@ -74,28 +73,27 @@ def unfetched_games(scheduled: DataFrame, listed: DataFrame) -> DataFrame:
 
 def plan_backfill(schedule: DataFrame, plays: DataFrame, start=SEASON_START, as_of=None) -> DataFrame:
     """Scheduled games in [start, as_of) with no validated possession ending at clock 0."""
-    done = GM.completed_games(PO.possessions(plays))
+    done = PO.game_status(plays).filter(F.col("completed")).select("game_id")
     return unloaded_games(scheduled_games(schedule, start, as_of), done)
 
 
 def backfill_reasons(schedule: DataFrame, plays: DataFrame, start=SEASON_START, as_of=None) -> DataFrame:
-    """Why each worklist game is pending: 'not_loaded', 'rejected' or 'incomplete'."""
-    pending = plan_backfill(schedule, plays, start, as_of)
+    """Why each worklist game is pending: 'not_loaded', 'rejected' or 'incomplete'.
+
+    The possession pipeline runs once: its per-game status gives both the
+    worklist and the rejections.
+    """
+    scheduled = scheduled_games(schedule, start, as_of)
+    status = PO.game_status(plays)
     loaded = plays.select("game_id").distinct().withColumn("_loaded", F.lit(True))
-    rejected = (
-        PO.audit_from_plays(plays)
-        .filter(PO.invalid_condition("home"))
-        .select("game_id")
-        .distinct()
-        .withColumn("_rejected", F.lit(True))
-    )
-    joined = pending.join(loaded, "game_id", "left").join(rejected, "game_id", "left")
+    joined = scheduled.join(status, "game_id", "left").join(loaded, "game_id", "left")
+    pending = joined.filter(~F.coalesce(F.col("completed"), F.lit(False)))
     reason = (
         F.when(F.col("_loaded").isNull(), F.lit("not_loaded"))
-        .when(F.col("_rejected"), F.lit("rejected"))
+        .when(F.coalesce(F.col("rejected"), F.lit(False)), F.lit("rejected"))
         .otherwise(F.lit("incomplete"))
     )
-    return joined.select("game_id", reason.alias("reason"))
+    return pending.select("game_id", reason.alias("reason"))
 
 
 def load_games(files: DataFrame, target: str, mode: str = "replace", quarantine_path: str | None = None) -> DataFrame:
