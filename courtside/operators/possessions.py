@@ -101,7 +101,6 @@ def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> St
         F.lag(end_row, 1).over(w).alias("_end1"),
         F.lag("action_team", 1).over(w).alias("_action1"),
         F.lag(pts, 1).over(w).alias("_pts1"),
-        *T.event_flags(ld),
         T.obvious_owner(ld, F.col("home"), F.col("away"), F.col("action_team")).alias("poss_team_obvious"),
         end_row.alias("_end_row"),
     )
@@ -251,7 +250,12 @@ def _resolve(kept: DataFrame, w: Window, game_seconds: int) -> DataFrame:
 
 
 def _grouped_possessions(units: DataFrame) -> DataFrame:
-    """Possession groups; a group with _span > 1 stands for that many possessions."""
+    """Possession groups; a group with _span > 1 stands for that many possessions.
+
+    Event flags are read from the text only here, after the windows, so the
+    window buffers do not carry them.
+    """
+    units = units.select("*", *T.event_flags(T.lowered()))
     mult = F.col("_mult")
 
     def wsum(expr: Column, name: str) -> Column:
