@@ -166,7 +166,7 @@ def test_clock_possessions_equal_brute_force(spark, seed, hot_rows):
 
 
 def test_feed_possessions_equal_per_row_sql(spark, hot_rows):
-    from courtside.plans import reference_sql as R
+    from courtside.plans import expected_sql as R
 
     plays = spark.createDataFrame(random_games(51, games=5), PLAY_SCHEMA).repartition(3)
     con = duck_over(plays)
