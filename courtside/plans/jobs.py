@@ -137,7 +137,7 @@ def running_scores(spark, data_dir):
 
 def publish_possession_view(spark, data_dir, name="possession_vw"):
     """Register the validated possessions for SQL and select everything from the name."""
-    TB.publish_view(possessions(spark, data_dir), name)
+    TB.register_views(plays_of(spark, data_dir), name)
     return spark.sql(f"SELECT * FROM {name}")
 
 
