@@ -133,3 +133,14 @@ def test_running_scores_trace_game_one(golden):
     rows = PO.running_scores(golden).filter(F.col("game_id") == 1).orderBy("possession_id").collect()
     assert [r.home_score_calc for r in rows] == [3, 3, 3, 3, 5, 5]
     assert [r.away_score_calc for r in rows] == [0, 0, 0, 1, 1, 1]
+
+
+def test_register_views_replaces_and_follows_the_plays(spark, golden):
+    from courtside.sources import tables as TB
+
+    TB.register_views(golden, "golden_possessions")
+    first = spark.sql("SELECT DISTINCT game_id FROM golden_possessions").collect()
+    assert {r.game_id for r in first} == {1, 3, 4, 5, 6}
+    TB.register_views(golden.filter(F.col("game_id") == 4), "golden_possessions")
+    again = spark.sql("SELECT game_id, count(*) AS n FROM golden_possessions GROUP BY game_id").collect()
+    assert [(r.game_id, r.n) for r in again] == [(4, 3)]
