@@ -16,14 +16,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_local_master(master: str) -> bool:
+    """Whether driver and executors are one process, so that they share every folder."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``; only when the session leaves it unset
-    (a local session) is a fresh local folder made and set.
+    Read from ``spark.checkpoint.dir``. Where that is unset, a local session
+    gets a fresh local folder; a cluster raises ``ValueError``, since its
+    executors could not see files that another machine wrote locally.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
+        if not is_local_master(spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="courtside-")
         spark.conf.set(CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)
@@ -38,6 +46,33 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+class WorkTables:
+    """Intermediate tables of one job, written to the shared folder.
+
+    A saved table cuts the lineage, so a lost executor costs no recomputation
+    of what came before it. ``drop`` removes tables that this object wrote and
+    that nothing reads any more.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = work_dir(self.spark, self.purpose)
+        df.write.mode("overwrite").parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(saved)] = (saved, path)
+        return saved
+
+    def drop(self, *tables: DataFrame) -> None:
+        jvm = self.spark._jvm
+        for table_ in tables:
+            _, path = self._paths.pop(id(table_))
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def local_session(app: str = "courtside", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session configured as the tests and examples expect."""
     return (
