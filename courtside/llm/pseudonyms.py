@@ -34,7 +34,7 @@ PATTERN = re.compile(
     r"|(?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![\w/-]))"
     r"|(?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-    r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4})(?!\w|\.[0-9]))"
+    r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,5})(?!\w|\.[0-9]))"
     r"|(?P<card>(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w]|[.-][0-9]))"
 )
 
@@ -171,8 +171,8 @@ class Pseudonyms:
         digits = re.sub(r"\D", "", text)
         if not 8 <= len(digits) <= 15:
             return None
-        code = re.match(r"\+([0-9]{1,3})", text)
-        kept = len(code[1]) if code and len(digits) - len(code[1]) >= 6 else 0
+        code = re.match(r"\+([0-9]{1,3})|(1)[ .-]", text)
+        kept = len(code[1] or code[2]) if code and len(digits) >= 9 else 0
         number = digits[kept:]
         starts = lambda d: (d[0] in "01") == (number[0] in "01")
         return _refill(text, digits[:kept] + self._number(number, "phone", starts))
