@@ -203,6 +203,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents, all columns as they were, without near copies of a smaller doc_id.
+
+    Documents without words are no copies of each other and stay.
+    """
+    groups = near_duplicates(documents)
+    dropped = WorkTables(documents.sparkSession, "near-duplicates").save(groups.filter(~F.col("kept")).select(F.col("doc_id").alias("copy")).distinct())
+    return documents.join(dropped, documents["doc_id"].cast("long") == dropped["copy"], "left_anti")
+
+
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
     """Near-copy groups of the whole ``documents`` table."""
     return near_duplicates(table(spark, data_dir, "documents"))
