@@ -30,8 +30,8 @@ SMOOTHING = 300.0
 HELD_OUT_FOLDS = 5
 BITS_A_COUNT = 10
 PROBES = 4
-PART_BYTES = 256 << 20
-FLUSH_WORDS = 8 << 20
+PART_BYTES = 128 << 20
+FLUSH_WORDS = 1 << 20
 GROUP_BYTES = 4 << 20
 
 _END = np.uint64(0x1D8E4E27C47D124F)
