@@ -1,4 +1,4 @@
-"""The copy-collapsing plan agrees with the literal per-row SQL on random dirty games.
+"""The copy-collapsing plan agrees with plain per-play rules on random dirty games.
 
 Games are generated from a seed with made-up names and descriptions: random
 scoring, neutral, end-of-period and NULL-description plays, NULL and dipping
@@ -9,14 +9,15 @@ so runs longer than the explicit head of a run are exercised.
 import datetime as dt
 import random
 
+import possession_rules as rules
 import pytest
 from helpers import assert_same_bag, duck_over
 from pyspark.sql import functions as F
 
-from courtside.operators import possession_sql as S
 from courtside.operators import possessions as PO
 from courtside.operators import runs
 from courtside.operators import segmentation as SG
+from courtside.plans import jobs
 from courtside.schema import PLAY_COLUMNS, PLAY_SCHEMA
 
 TEXTS = [
@@ -89,18 +90,9 @@ def random_games(seed: int, games: int = 4):
     return rows
 
 
-STEPS = [
-    (PO.sequence_plays, S.SEQUENCED_PLAYS),
-    (PO.score_deltas, S.SCORE_DELTAS),
-    (PO.keep_live_plays, S.LIVE_PLAYS),
-    (PO.split_scoring, S.SPLIT_SCORING),
-    (PO.resolve_owner, S.RESOLVED_OWNERS),
-    (PO.number_possessions, S.POSSESSION_NUMBERS),
-    (PO.starting_clock, S.STARTING_CLOCKS),
-    (PO.aggregate_possessions, S.AGGREGATED_POSSESSIONS),
-    (PO.running_scores, S.RUNNING_SCORES),
-    (PO.possessions, S.VALIDATED_POSSESSIONS),
-]
+def step_rows(rows, *names):
+    """The named values of every play that survives, by the plain rules."""
+    return [tuple(r[n] for n in names) for plays in rules.by_game(rows).values() for r in rules.surviving(rules.sequenced(plays))]
 
 
 @pytest.fixture(params=[0, 60, None], ids=["all-collapsed", "mixed", "none-collapsed"])
@@ -112,11 +104,26 @@ def hot_rows(request, monkeypatch):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
-def test_pipeline_equals_per_row_sql(spark, seed, hot_rows):
-    plays = spark.createDataFrame(random_games(seed), PLAY_SCHEMA).repartition(3)
-    con = duck_over(plays)
-    for step, sql in STEPS:
-        assert_same_bag(step(plays).collect(), con.sql(sql).fetchall())
+def test_pipeline_equals_plain_rules(spark, seed, hot_rows):
+    rows = random_games(seed)
+    plays = spark.createDataFrame(rows, PLAY_SCHEMA).repartition(3)
+    every = [p for game in rules.by_game(rows).values() for p in rules.sequenced(game)]
+    deltas = ("game_id", "seq", "home_score", "away_score", "home_points", "away_points")
+    assert_same_bag(PO.score_deltas(plays).collect(), [tuple(p[n] for n in deltas) for p in every])
+    point = ("game_id", "seq", "home_points", "away_points")
+    assert_same_bag(PO.resolve_owner(plays).collect(), step_rows(rows, *point, "owner", "team"))
+    assert_same_bag(PO.label_sides(plays).collect(), step_rows(rows, *point, "team", "defence", "side"))
+    assert_same_bag(PO.number_possessions(plays).collect(), step_rows(rows, *point, "team", "change", "possession_id"))
+    assert_same_bag(PO.starting_clock(plays).collect(), step_rows(rows, *point, "secs_remaining", "start"))
+    assert_same_bag(PO.aggregate_possessions(plays).collect(), rules.unvalidated(rows))
+    assert_same_bag(PO.possessions(plays).collect(), rules.validated(rows))
+
+
+def test_possessions_of_a_whole_play_table_equal_plain_rules(spark, sf001):
+    plays = jobs.read_play_table(spark, sf001)
+    expected = rules.validated([tuple(r) for r in plays.collect()])
+    assert expected
+    assert_same_bag(jobs.possessions(spark, sf001).collect(), expected)
 
 
 def brute_clock_possessions(rows):
