@@ -99,13 +99,11 @@ def team_index(summary: DataFrame, sides: str = "both") -> DataFrame:
     """
     if sides not in ("both", "home"):
         raise ValueError(f"sides must be 'both' or 'home', got {sides!r}")
-    first = F.min(F.struct(*[F.col(c) for c in GAME_KEYS])).alias("_first")
-    home = summary.groupBy(F.col("home").alias("team")).agg(first).withColumn("_group", F.lit(0))
-    teams = home
-    if sides == "both":
-        away = summary.groupBy(F.col("away").alias("team")).agg(first).withColumn("_group", F.lit(1))
-        teams = home.unionByName(away.join(home.select("team"), "team", "left_anti"))
-    order = Window.orderBy("_group", "_first", "team")
+    keys = F.struct(*GAME_KEYS).alias("game")
+    seen = [F.struct(F.col(side).alias("team"), F.lit(group).alias("group"), keys) for group, side in enumerate(("home", "away"))]
+    rows = summary.select(F.inline(F.array(*seen[: 2 if sides == "both" else 1])))
+    teams = rows.groupBy("team").agg(F.min(F.struct("group", "game")).alias("_first"))
+    order = Window.orderBy("_first", "team")
     return teams.select("team", (F.row_number().over(order) - 1).cast("int").alias("team_index"))
 
 

@@ -20,7 +20,7 @@ from courtside.operators import plays as PL
 from courtside.operators import possessions as PO
 from courtside.operators import segmentation as SG
 from courtside.plans import refresh as RF
-from courtside.session import table
+from courtside.session import table, work_dir
 from courtside.sources import game_files as GF
 from courtside.sources import tables as TB
 
@@ -211,12 +211,17 @@ def density_histogram(spark, data_dir, bins=30, col="home_score"):
     return DI.density_histogram(game_results(spark, data_dir), col, bins)
 
 
+def _score_sample(spark, data_dir, col):
+    """Final home scores with missing ones as zero; of any other column the values that there are."""
+    return fill_scores(spark, data_dir) if col == "home_score" else game_results(spark, data_dir)
+
+
 def score_kde(spark, data_dir, num_points=1000, col="home_score"):
-    return DI.gaussian_kde(fill_scores(spark, data_dir, (col,)), col, num_points)
+    return DI.gaussian_kde(_score_sample(spark, data_dir, col), col, num_points)
 
 
 def approximate_distribution(spark, data_dir, bins=30, num_points=1000, col="home_score"):
-    return DI.approximate_distribution(fill_scores(spark, data_dir, (col,)), col, bins, num_points)
+    return DI.approximate_distribution(_score_sample(spark, data_dir, col), col, bins, num_points)
 
 
 # Text and play views --------------------------------------------------------
@@ -321,7 +326,14 @@ def team_games(spark, data_dir, teams=None, season="2023-24"):
     return RF.team_games(schedule_of(spark, data_dir), teams, season)
 
 
-def plan_backfill(spark, data_dir, start=RF.SEASON_START, as_of=None):
+def plan_backfill(spark, data_dir, start=RF.SEASON_START, as_of=None, directory=None):
+    """The worklist, as read back from the dated CSV that this writes to ``directory``."""
+    as_of = as_of or default_as_of(spark, data_dir)
+    games = _worklist(spark, data_dir, start, as_of)
+    return TB.read_worklist(spark, TB.write_worklist(games, directory or work_dir(spark, "worklists"), as_of=as_of))
+
+
+def _worklist(spark, data_dir, start, as_of):
     as_of = as_of or default_as_of(spark, data_dir)
     return RF.plan_backfill(schedule_of(spark, data_dir), plays_of(spark, data_dir), start, as_of)
 
@@ -333,7 +345,7 @@ def unloaded_games(spark, data_dir, start=RF.SEASON_START, as_of=None):
 
 
 def worklist_size(spark, data_dir, start=RF.SEASON_START, as_of=None):
-    return GM.count_games(plan_backfill(spark, data_dir, start, as_of))
+    return GM.count_games(_worklist(spark, data_dir, start, as_of))
 
 
 def backfill_reasons(spark, data_dir, start=RF.SEASON_START, as_of=None):
@@ -343,7 +355,7 @@ def backfill_reasons(spark, data_dir, start=RF.SEASON_START, as_of=None):
 
 def select_games(spark, data_dir, start=RF.SEASON_START, as_of=None):
     """Plays of the games on the backfill worklist."""
-    return RF.select_games(plays_of(spark, data_dir), plan_backfill(spark, data_dir, start, as_of))
+    return RF.select_games(plays_of(spark, data_dir), _worklist(spark, data_dir, start, as_of))
 
 
 def list_game_files(spark, data_dir):

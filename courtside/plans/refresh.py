@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import possessions as PO
 from courtside.schema import PLAY_COLUMNS, POSSESSION_COLUMNS
+from courtside.session import WorkTables
 from courtside.sources import game_files as GF
 from courtside.sources import tables as TB
 
@@ -52,14 +53,10 @@ def team_games(schedule: DataFrame, teams: Sequence[str], season: str) -> DataFr
     return schedule.filter(chosen).select("game_id").distinct()
 
 
-def _small_or_shuffled(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def select_games(plays: DataFrame, worklist: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
+def select_games(plays: DataFrame, worklist: DataFrame) -> DataFrame:
     """Every play of the listed games; duplicate ids do not duplicate rows."""
     ids = worklist.select("game_id").filter(F.col("game_id").isNotNull()).distinct()
-    return plays.join(_small_or_shuffled(ids, max_broadcast_ids), "game_id", "left_semi")
+    return plays.join(ids, "game_id", "left_semi")
 
 
 def unloaded_games(scheduled: DataFrame, completed: DataFrame) -> DataFrame:
@@ -102,19 +99,34 @@ def load_games(files: DataFrame, target: str, mode: str = "replace", quarantine_
     replace: the stored rows of every game named by a chosen file are replaced
     by that file's rows, so loading the same folder again gives the same
     table. append: the chosen files' rows are added. Unusable files are
-    written with their reason to ``quarantine_path`` when given.
+    written with their reason to ``quarantine_path`` when given; a game whose
+    files are all unusable keeps its stored rows.
+    """
+    _load_newest(files, target, mode, quarantine_path)
+    return TB.read_play_table(files.sparkSession, target)
+
+
+def _load_newest(files: DataFrame, target: str, mode: str = "replace", quarantine_path: str | None = None) -> DataFrame:
+    """Do the work of ``load_games`` and return the loaded games with their files.
+
+    All files are opened once to learn their status, which is kept as a small
+    table, and the chosen ones once more for their rows.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', got {mode!r}")
-    spark = files.sparkSession
+    work = WorkTables(files.sparkSession, "load")
+    status = work.save(GF.file_status(files))
     if quarantine_path:
-        GF.quarantine_game_files(files).write.mode("overwrite").parquet(quarantine_path)
-    rows = GF.chosen_game_rows(files).select(*PLAY_COLUMNS)
+        unusable = status.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
+        unusable.write.mode("overwrite").parquet(quarantine_path)
+    chosen = work.save(GF.newest_usable(status))
+    rows = work.save(GF.chosen_game_rows(files, chosen).select(*PLAY_COLUMNS))
     if mode == "append":
-        return TB.append_plays(rows, target)
-    ids = GF.latest_game_files(files).select("game_id")
-    TB.replace_games(rows, target, ids, PLAY_COLUMNS)
-    return TB.read_play_table(spark, target)
+        TB.append_plays(rows, target)
+    else:
+        TB.replace_games(rows, target, chosen.select("game_id"), PLAY_COLUMNS)
+    work.drop(status, rows)
+    return chosen
 
 
 def daily_refresh(
@@ -140,17 +152,19 @@ def daily_refresh(
     listed = TB.read_worklist(spark, path)
     named = files.withColumn("_gid", GF._named_game_id())
     ids = listed.filter(F.col("game_id").isNotNull()).distinct()
-    feed = named.join(_small_or_shuffled(ids.withColumnRenamed("game_id", "_gid"), 1_000_000), "_gid", "left_semi").drop(
-        "_gid"
-    )
-    fetched = GF.chosen_game_rows(feed).select(*PLAY_COLUMNS)
+    feed = named.join(ids.withColumnRenamed("game_id", "_gid"), "_gid", "left_semi").drop("_gid")
+    chosen = WorkTables(spark, "refresh").save(GF.latest_game_files(feed))
+    fetched = GF.chosen_game_rows(feed, chosen).select(*PLAY_COLUMNS)
     status = GF.write_game_files(fetched, game_file_dir)
     failed = status.filter(F.col("error").isNotNull()).limit(1).collect()
     if failed:
         raise RuntimeError(f"writing game file for game {failed[0]['game_id']} failed: {failed[0]['error']}")
+    lost = chosen.join(status, "game_id", "left_anti").select("path").first()
+    if lost:
+        raise RuntimeError(f"no play of the chosen file {lost['path']} was written")
     written = status.select(F.col("game_id").alias("_gid"))
     staged = GF.scan_landing(spark, game_file_dir).withColumn("_gid", GF._named_game_id())
-    staged = staged.join(_small_or_shuffled(written, 1_000_000), "_gid", "left_semi").drop("_gid")
+    staged = staged.join(written, "_gid", "left_semi").drop("_gid")
     return load_games(staged, target, mode="replace")
 
 
@@ -161,8 +175,7 @@ def refresh_possession_table(files: DataFrame, plays_target: str, store: str) ->
     their stored rows; other games and dates are not touched.
     """
     spark = files.sparkSession
-    load_games(files, plays_target, mode="replace")
-    touched = GF.latest_game_files(files).select("game_id")
+    touched = _load_newest(files, plays_target).select("game_id")
     plays = TB.read_play_table(spark, plays_target)
     fresh = PO.possessions(select_games(plays, touched))
     TB.replace_games(fresh, store, touched, POSSESSION_COLUMNS)
@@ -171,5 +184,5 @@ def refresh_possession_table(files: DataFrame, plays_target: str, store: str) ->
 
 def build_possession_store(plays: DataFrame, store: str) -> DataFrame:
     """Write possessions over plays as a date-partitioned store."""
-    PO.possessions(plays).write.mode("overwrite").partitionBy(TB.PARTITION_COLUMN).parquet(store)
+    PO.possessions(plays).hint("rebalance", TB.PARTITION_COLUMN).write.mode("overwrite").partitionBy(TB.PARTITION_COLUMN).parquet(store)
     return TB.read_possession_store(plays.sparkSession, store)

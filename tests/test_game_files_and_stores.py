@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from courtside.operators import possessions as PO
 from courtside.plans import refresh as RF
 from courtside.schema import PLAY_COLUMNS
+from courtside.session import is_local_master
 from courtside.sources import game_files as GF
 from courtside.sources import tables as TB
 from courtside.streaming import stream_games as ST
@@ -195,9 +196,55 @@ def test_refresh_and_stream_equal_full_recompute(spark, landing):
         quarantine_dir=os.path.join(base2, "quarantine"), max_files_per_trigger=2,
     ).collect()
     assert_same_bag(streamed, expected)
+    # A file that lands long after it was written is loaded like any other.
+    for gid, age_days in ((12, 30), (13, 0)):
+        late = os.path.join(landing, f"pbp_{gid}.arrow")
+        feather.write_feather(game_table(gid), late)
+        os.utime(late, (time.time() - age_days * 86400,) * 2)
+    added = ST.run_available(
+        spark, landing, target2, store2,
+        checkpoint=os.path.join(base2, "ckpt"), index_dir=os.path.join(base2, "index"),
+        quarantine_dir=os.path.join(base2, "quarantine"), max_files_per_trigger=2,
+    ).collect()
+    assert {r.game_id for r in added} == {1, 2, 3, 4, 12, 13}
     again = ST.run_available(
         spark, landing, target2, store2,
         checkpoint=os.path.join(base2, "ckpt"), index_dir=os.path.join(base2, "index"),
         quarantine_dir=os.path.join(base2, "quarantine"), max_files_per_trigger=2,
     ).collect()
-    assert_same_bag(again, expected)
+    assert_same_bag(again, added)
+
+
+def test_one_odd_cell_costs_one_value_and_no_stored_game(spark):
+    # Made-up faults: a score that is not a number, one too large, and text among play lengths.
+    root = tempfile.mkdtemp(prefix="odd-cells-")
+    table = game_table(7, score_type=pa.float64())
+    scores = pa.array([float("nan"), 1e12, *table.column("home_score").to_pylist()[2:]])
+    table = table.set_column(table.column_names.index("home_score"), "home_score", scores)
+    lengths = pa.array(["10", "soon", "12.0", None, "10", "10"])
+    table = table.set_column(table.column_names.index("play_length"), "play_length", lengths)
+    feather.write_feather(table, os.path.join(root, "pbp_7.arrow"))
+    files = files_table(spark, root)
+    target = os.path.join(root, "store")
+    TB.append_plays(GF.read_game_files(files).drop("path"), target)
+    stored = RF.load_games(files, target).orderBy("play_id").collect()
+    assert [r.play_length for r in stored] == [10, None, 12, None, 10, 10]
+    assert [r.home_score for r in stored] == [None, None, 4, 4, 6, 6]
+    assert GF.quarantine_game_files(files).count() == 0
+
+
+def test_unusable_delivery_leaves_the_stored_game(spark):
+    root = tempfile.mkdtemp(prefix="broken-")
+    feather.write_feather(game_table(8), os.path.join(root, "pbp_8.arrow"))
+    target = os.path.join(root, "store")
+    assert RF.load_games(files_table(spark, root), target).count() == 6
+    with open(os.path.join(root, "pbp_8.arrow"), "wb") as fh:
+        fh.write(b"ARROW1 cut short")
+    files = files_table(spark, root).filter(F.col("path").endswith("pbp_8.arrow"))
+    assert RF.load_games(files, target, quarantine_path=os.path.join(root, "quarantine")).count() == 6
+    assert [r.reason for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()] == ["unreadable"]
+
+
+def test_cluster_needs_a_shared_folder():
+    assert is_local_master("local[4]") and is_local_master("local")
+    assert not is_local_master("local-cluster[2,1,1024]") and not is_local_master("spark://host:7077")
