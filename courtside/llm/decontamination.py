@@ -4,8 +4,8 @@ The index stores where each benchmark word occurs in the documents: a row per
 occurrence, with the document and the position. Of every window of benchmark
 words, the word that is rarest in the index is looked up first; each of its
 postings, shifted by its offset in the item, lines the item up with a place in
-a document. Only along these alignments are the postings of the other words
-intersected. Consecutive matches that fill a window are exact occurrences;
+a document. The postings of the next rarest word thin these alignments out,
+and only along what is left are those of all other words intersected. Consecutive matches that fill a window are exact occurrences;
 looser ones can be had as proximity matches.
 
 Everything is DataFrame operations: words are exploded, joined and counted by
@@ -58,14 +58,18 @@ def build_index(documents: DataFrame, words: DataFrame, work: WorkTables) -> Dat
 
 
 def _rarest_places(places: DataFrame, counts: DataFrame) -> DataFrame:
-    """The places of items that are the rarest of some window; windows with a word that no document has are left out."""
+    """The rarest two words of every window: item, place, term, next_place and next_term, without repeats.
+
+    Windows with a word that no document has are left out. Of a window of one
+    word, that word is both.
+    """
     counted = places.join(counts, "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, WINDOW_WORDS - 1)
     return (
-        counted.withColumn("width", F.count("*").over(ahead))
-        .withColumn("rarest", F.min(F.struct("count", "place", "term")).over(ahead))
-        .filter((F.col("width") == F.col("need")) & (F.col("rarest.count") > 0))
-        .select("item", "rarest.place", "rarest.term")
+        counted.withColumn("window", F.array_sort(F.collect_list(F.struct("count", "place", "term")).over(ahead)))
+        .filter((F.size("window") == F.col("need")) & (F.col("window")[0]["count"] > 0))
+        .withColumn("next", F.col("window")[F.least(F.size("window"), F.lit(2)) - 1])
+        .select("item", F.col("window")[0]["place"].alias("place"), F.col("window")[0]["term"].alias("term"), F.col("next.place").alias("next_place"), F.col("next.term").alias("next_term"))
         .distinct()
     )
 
@@ -73,18 +77,25 @@ def _rarest_places(places: DataFrame, counts: DataFrame) -> DataFrame:
 def matched_places(places: DataFrame, index: DataFrame, work: WorkTables) -> DataFrame:
     """Words of items and documents that agree along an alignment.
 
+    An alignment is one on which the two rarest words of a window agree.
     Returns item, doc, shift (position less place) and place, without repeats.
     """
-    counts = index.groupBy("term").count()
-    anchors = work.save(_rarest_places(places, counts))
-    aligned = index.join(anchors, "term").select("item", "doc", (F.col("position") - F.col("place")).alias("shift"), F.col("place").alias("anchor"))
-    aligned = work.save(aligned)
+    index = index.select("doc", "position", "term")
+    anchors = work.save(_rarest_places(places, index.groupBy("term").count()))
+    shift = F.col("position") - F.col("place")
+    aligned = index.join(anchors, "term").select(
+        "item", "doc", shift.alias("shift"), F.col("place").alias("anchor"), (shift + F.col("next_place")).alias("position"), F.col("next_term").alias("term")
+    )
+    next_terms = work.save(anchors.select(F.col("next_term").alias("term")).distinct())
+    aligned = aligned.join(index.join(next_terms, "term", "left_semi"), ["doc", "position", "term"], "left_semi")
+    aligned = work.save(aligned.select("item", "doc", "shift", "anchor").distinct())
+
     candidates = work.save(aligned.select("doc").distinct())
-    postings = index.join(candidates, "doc", "left_semi").select("doc", "position", "term").distinct()
     near = F.explode(F.sequence(F.col("anchor") - WINDOW_WORDS + 1, F.col("anchor") + WINDOW_WORDS - 1))
     around = aligned.select("item", "doc", "shift", near.alias("place")).distinct()
     wanted = around.join(places.select("item", "place", "term"), ["item", "place"]).withColumn("position", F.col("place") + F.col("shift"))
-    return work.save(wanted.join(postings, ["doc", "position", "term"]).select("item", "doc", "shift", "place"))
+    postings = index.join(candidates, "doc", "left_semi")
+    return work.save(wanted.join(postings, ["doc", "position", "term"], "left_semi").select("item", "doc", "shift", "place"))
 
 
 def phrase_runs(matched: DataFrame) -> DataFrame:
