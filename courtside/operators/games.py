@@ -112,6 +112,35 @@ def completed_games(poss: DataFrame) -> DataFrame:
     return poss.filter(F.col("possession_end_time") == 0).select("game_id").distinct()
 
 
+def team_tempo(poss: DataFrame, plays: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per season and team: possessions per 40 minutes and points per 100 possessions.
+
+    A game belongs to the season under which it was listed last; unlisted games
+    are left out. It lasts until the lowest clock that any of its possessions
+    reaches, plus five minutes for every overtime period among its plays.
+    """
+    season = schedule.groupBy("game_id").agg(F.max_by("season", "date").alias("season"))
+    overtime = plays.filter(F.col("half") > 2).groupBy("game_id").agg(F.countDistinct("half").alias("periods"))
+    each = poss.groupBy("game_id", F.col("poss_team").alias("team")).agg(
+        F.count("*").alias("possessions"), F.sum("possession_points").alias("points"), F.min("possession_end_time").alias("end")
+    )
+    each = each.withColumn("end", F.min("end").over(Window.partitionBy("game_id"))).filter(F.col("team").isNotNull())
+    seconds = F.coalesce(2400 - F.col("end") + 300 * F.coalesce("periods", F.lit(0)), F.lit(0))
+    totals = (
+        each.join(season, "game_id")
+        .join(overtime, "game_id", "left")
+        .groupBy("season", "team")
+        .agg(
+            F.count("*").alias("games"),
+            F.sum("possessions").alias("possessions"),
+            F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
+            (F.sum(seconds) / 60).alias("minutes"),
+        )
+    )
+    pace = F.when(F.col("minutes") > 0, 40 * F.col("possessions") / F.col("minutes"))
+    return totals.withColumn("possessions_per_40", pace).withColumn("points_per_100", 100 * F.col("points") / F.col("possessions"))
+
+
 def team_possession_efficiency(poss: DataFrame) -> DataFrame:
     """Per team: offensive and defensive possessions, points and seconds, and their rates.
 

@@ -184,6 +184,12 @@ def team_possession_efficiency(spark, data_dir):
     return GM.team_possession_efficiency(possessions(spark, data_dir))
 
 
+def team_tempo(spark, data_dir):
+    """Pace and scoring of every team per season."""
+    plays = plays_of(spark, data_dir)
+    return GM.team_tempo(PO.possessions(plays), plays, schedule_of(spark, data_dir))
+
+
 def repeated_loads(spark, data_dir):
     return GM.repeated_loads(plays_of(spark, data_dir))
 

@@ -141,3 +141,20 @@ def test_approximate_distribution_series(spark):
     out = DI.approximate_distribution(values(spark, [1, 2, 2, 3, 5]), "x", bins=4, num_points=7)
     got = {r.series: r["n"] for r in out.groupBy("series").agg(F.count("*").alias("n")).collect()}
     assert got == {"histogram": 4, "kde": 7}
+
+
+def test_team_tempo_counts_overtime_and_the_last_listed_season(spark):
+    from courtside.operators.games import team_tempo
+
+    poss = spark.createDataFrame(
+        [(1, "H", 2, 1200), (1, "A", 3, 0), (1, "H", None, 600), (1, None, 0, None), (2, "H", 1, None), (3, "H", 9, 0)],
+        "game_id long, poss_team string, possession_points long, possession_end_time int",
+    )
+    plays = spark.createDataFrame([(1, 1), (1, 3), (1, 3), (2, 2)], "game_id long, half int")
+    listed = [(1, "2023-01-02", "2022-23"), (1, "2023-11-05", "2023-24"), (2, "2022-12-01", "2022-23")]
+    schedule = spark.createDataFrame(listed, "game_id long, date string, season string")
+    assert sorted(tuple(r) for r in team_tempo(poss, plays, schedule).collect()) == [
+        ("2022-23", "H", 1, 1, 1, 0.0, None, 100.0),
+        ("2023-24", "A", 1, 1, 3, 45.0, 40 / 45, 300.0),
+        ("2023-24", "H", 1, 2, 2, 45.0, 80 / 45, 100.0),
+    ]
