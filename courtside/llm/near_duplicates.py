@@ -12,12 +12,12 @@ Jaccard similarity of at least ``similarity``. The steps:
    close to the similarity of the sets.
 2. Documents with equal sets are one class from here on, however many.
 3. Classes that agree in a whole band of coordinates meet in a bucket. Per
-   bucket a few *pivots* are compared with the other members on their full
-   sets, most central members first. Members that this connects need no
-   further comparison; buckets that still hold members of several components
-   go into the next round with other, and eight times as many, pivots, until
-   none is left. A group of many near copies so costs about one comparison per
-   member and bucket, and no candidate is left out.
+   bucket the most central member, its *pivot*, is compared with the others on
+   their full sets, which connects a group of many near copies at about one
+   comparison per member and bucket.
+4. Where a bucket still holds several components, its members are matched by
+   their rarest shingles, which rules out nearly all pairs below the
+   similarity and none above it; what is left is compared on the full sets.
 
 With 40 bands of 5 coordinates a pair at similarity 0.75 meets in some bucket
 with probability 1 - 2e-5.
@@ -113,49 +113,74 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(100 * shared >= SIMILARITY_PERCENT * union).select("a", "b")
 
 
+def _possible_links(members: DataFrame, sets: DataFrame, work: WorkTables) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar enough, judged by their rarest shingles.
+
+    ``members`` has doc_id and component. Each set is sorted from its rarest
+    shingle to its most common one, so a pair shares at most what is ``left``
+    from its first common shingle on. Pairs for which that is too little never
+    leave the join; no similar pair is lost. Shingles found in one component
+    only can link nothing and are left out.
+    """
+    own = sets.join(members, "doc_id").select(
+        "doc_id",
+        "component",
+        F.xxhash64("shingles").alias("set_id"),
+        F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("shingle"),
+    )
+    holders = own.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common_first = Window.partitionBy("doc_id", "set_id").orderBy(F.col("holders").desc(), "shingle")
+    ranked = work.save(
+        own.join(holders.filter("low < high").drop("low", "high"), "shingle")
+        .withColumn("left", F.dense_rank().over(common_first).cast("long"))
+        .filter(100 * F.col("left") >= SIMILARITY_PERCENT * F.col("size"))
+        .select("shingle", "doc_id", "component", "size", "left")
+    )
+    smaller = ranked.filter((100 + SIMILARITY_PERCENT) * F.col("left") >= 2 * SIMILARITY_PERCENT * F.col("size")).alias("x")
+    possible = (
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (F.struct("x.size", "x.doc_id") < F.struct("y.size", "y.doc_id"))
+        & ((100 + SIMILARITY_PERCENT) * F.least("x.left", "y.left") >= SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size")))
+    )
+    pairs = smaller.join(ranked.alias("y"), possible)
+    pairs = work.save(pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+    work.drop(ranked)
+    return pairs
+
+
 def _link_members(entries: DataFrame, sets: DataFrame, work: WorkTables) -> DataFrame:
     """Components (node, component) of the classes that meet in buckets.
 
     ``entries`` (bucket, doc_id, n_shingles, weight) has a row per class and
-    bucket; of two members, the one of larger weight becomes a pivot earlier.
+    bucket; the member of largest weight is its bucket's pivot.
     """
-    order = [F.col("weight").desc(), F.col("doc_id")]
-    entries = work.save(entries.withColumn("component", F.col("doc_id")))
-    links, components, pivots_each = None, None, 1
-    while True:
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
-        pivots = work.save(
-            entries.withColumn("turn", rank)
-            .filter(F.col("turn") <= pivots_each)
-            .select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "n_shingles", "weight", "component")))
-        )
-        smaller, larger = F.least("n_shingles", "pivot_n_shingles"), F.greatest("n_shingles", "pivot_n_shingles")
-        pairs = (
-            entries.join(pivots, "bucket")
-            .filter((F.col("component") != F.col("pivot_component")) & (100 * smaller >= SIMILARITY_PERCENT * larger))
-            .select(F.least("doc_id", "pivot_doc_id").alias("a"), F.greatest("doc_id", "pivot_doc_id").alias("b"))
-            .distinct()
-        )
-        found = work.save(_confirmed(pairs, sets))
-        if components is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = work.save(connected_components(links, work))
-
-        last_pivot = pivots.groupBy("bucket").agg(F.max(F.struct(-F.col("pivot_weight"), "pivot_doc_id")).alias("last"))
-        rest = work.save(
-            entries.join(last_pivot, "bucket")
-            .filter(F.struct(-F.col("weight"), "doc_id") > F.col("last"))
-            .drop("component", "last")
-            .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        )
-        unsettled = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        following = work.save(rest.join(unsettled.select("bucket"), "bucket", "left_semi"))
-        work.drop(entries, pivots, rest)
-        entries = following
-        if entries.isEmpty():
-            return components
-        pivots_each *= 8
+    pivot = F.min(F.struct((-F.col("weight")).alias("order"), "doc_id", "n_shingles")).alias("pivot")
+    pivots = entries.groupBy("bucket").agg(pivot)
+    smaller, larger = F.least("n_shingles", "pivot.n_shingles"), F.greatest("n_shingles", "pivot.n_shingles")
+    pairs = (
+        entries.join(pivots, "bucket")
+        .filter((F.col("doc_id") != F.col("pivot.doc_id")) & (100 * smaller >= SIMILARITY_PERCENT * larger))
+        .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
+        .distinct()
+    )
+    links = work.save(_confirmed(pairs, sets))
+    components = work.save(connected_components(links, work))
+
+    labelled = entries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    labelled = work.save(labelled)
+    unsettled = (
+        labelled.groupBy("bucket")
+        .agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("members > 2 and low < high")
+    )
+    members = work.save(labelled.join(unsettled.select("bucket"), "bucket", "left_semi").select("doc_id", "component").distinct())
+    found = work.save(_confirmed(_possible_links(members, sets, work), sets))
+    work.drop(labelled, members)
+    return components if found.isEmpty() else work.save(connected_components(links.unionByName(found), work))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
