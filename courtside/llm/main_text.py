@@ -1,11 +1,12 @@
 """Main text of web pages by text-to-tag ratios.
 
 The standard library's parser streams a page as events, from which every block
-of text becomes a line with its ratio of characters to tags. The ratios are
-smoothed along the page by a Gaussian, and lines above a share of their spread
-mark content regions: each region is the whole section that holds such a line,
-short paragraphs included. Parts that are no article by their markup, such as
-menus, forms or reader comments, never become lines.
+of text becomes a line with its ratio of characters to tags. The ratios' logs
+are smoothed along the page by a Gaussian and split into two clusters. Lines of
+the upper one mark content regions: each region is the whole section that holds
+such a line, short paragraphs included. An article element is a section like
+any other. Parts that are no article by their markup, such as menus, forms or
+reader comments, take no part.
 """
 
 from __future__ import annotations
@@ -41,24 +42,23 @@ ARTICLES = frozenset(["article", "main"])
 
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 SMOOTHING /= SMOOTHING.sum()
-THRESHOLD_SPREADS = 0.5
+LEAST_FACTOR = 3  # between the typical ratios of two clusters; closer ones are one
 
 
 class _Lines(HTMLParser):
-    """Blocks of text with their section, whether in an article, and the number of tags within."""
+    """Blocks of text with their section and the number of tags within."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, hidden, section, in an article
-        self.lines: list[tuple[str, int, bool, int]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.sections = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, _, section, article = self.open[-1]
-            self.lines.append((text, section, article, self.tags))
+            self.lines.append((text, self.open[-1][2], self.tags))
         self.text, self.tags = [], 0
 
     def _hides(self, tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
@@ -86,13 +86,10 @@ class _Lines(HTMLParser):
             self._close("p", stop_at_block=True)
         _, hidden, section, article = self.open[-1]
         hidden = hidden or self._hides(tag, attributes, article)
-        if tag in ARTICLES:
-            self.sections += 1
-            section, article = self.sections, True
-        elif tag in SECTIONS and not article:
+        if tag in ARTICLES or (tag in SECTIONS and not (tag == "td" and article)):
             self.sections += 1
             section = self.sections
-        self.open.append((tag, hidden, section, article))
+        self.open.append((tag, hidden, section, article or tag in ARTICLES))
 
     def _close(self, tag: str, stop_at_block: bool) -> None:
         for place in range(len(self.open) - 1, 0, -1):
@@ -122,21 +119,31 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _threshold(levels: np.ndarray) -> float:
+    """The middle between the two clusters of least squares; the lowest level if there is but one."""
+    ordered = np.sort(levels)
+    if len(ordered) > 1:
+        sums, below = np.cumsum(ordered), np.arange(1, len(ordered))
+        low, high = sums[:-1] / below, (sums[-1] - sums[:-1]) / (len(ordered) - below)
+        best = np.argmax(below * (len(ordered) - below) * (high - low) ** 2)
+        if high[best] - low[best] > np.log(LEAST_FACTOR):
+            return (low[best] + high[best]) / 2
+    return ordered[0]
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article, each on a line of its own; empty if there are none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     lines = parser.lines
-    if any(article for _, _, article, _ in lines):
-        lines = [line for line in lines if line[2]]
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, _, _, tags in lines])
-    smooth = np.convolve(np.pad(ratios, 2, mode="edge"), SMOOTHING, mode="valid")
-    threshold = min(THRESHOLD_SPREADS * ratios.std(), smooth.max())
-    content = {section for (_, section, _, _), ratio in zip(lines, smooth) if ratio >= threshold}
-    return "\n".join(text for text, section, _, _ in lines if section in content)
+    ratios = np.array([len(text) / max(tags, 1) for text, _, tags in lines])
+    levels = np.convolve(np.pad(np.log1p(ratios), 2, mode="edge"), SMOOTHING, mode="valid")
+    threshold = _threshold(levels)
+    content = {section for (_, section, _), level in zip(lines, levels) if level >= threshold}
+    return "\n".join(text for text, section, _ in lines if section in content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

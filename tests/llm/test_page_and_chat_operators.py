@@ -73,6 +73,22 @@ def test_main_text_leaves_out_what_is_no_article(spark):
     assert {r.page_id: r.n_chars for r in extract_main_text(frame).collect()} == {1: len(main_text(page)), 2: 0, 3: 0}
 
 
+PROSE = [f"<p>{f'Paragraph {i} tells a good part of the story. ' * 7}</p>" for i in range(20)]
+
+
+def told(text):
+    return [i for i in range(20) if f"Paragraph {i} " in text]
+
+
+def test_main_text_beside_a_teaser_article_is_found_by_its_ratios():
+    links = "<div>" + "".join(f"<p><a href='/{i}'>Story {i}</a></p>" for i in range(8)) + "</div>"
+    card = "<article><h3>Other news</h3><p><a href='/n'>Read on</a></p></article>"
+    text = main_text(f"<body>{links}{card}<div>{''.join(PROSE)}</div></body>")
+    assert told(text) == list(range(20)) and "Story" not in text and "Other news" not in text
+    text = main_text(f"<body><article><div>{''.join(PROSE)}</div>{links}</article></body>")
+    assert told(text) == list(range(20)) and "Story 5" not in text
+
+
 def test_longest_rule_decides_and_the_classifier_judges_the_rest(spark):
     urls = [f"http://{h}.example.{t}/{p}/{i}" for i in range(20) for h, t, p in (("A", "com", "de"), ("b", "com", "en"), ("c", "net", "es"), ("d", "org", "es"))]
     rows = list(enumerate([*urls, "https://www.example.com/en/1?x#y", "https://example.com", None, "no address"]))
