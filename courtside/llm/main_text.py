@@ -11,7 +11,7 @@ reader comments, take no part.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,7 +34,9 @@ HIDDEN = frozenset(
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar aside footer masthead cookie cookies consent notice alert popup modal overlay newsletter subscribe "
-    "signup login share sharing social related recommended comment comments respond disqus replies pagination pager".split()
+    "signup login share sharing social related recommended comment comments respond disqus replies pagination pager "
+    "ad-banner ad-container cookie-banner cookie-notice comment-list comments-area disqus_thread related-posts share-buttons "
+    "site-footer site-header site-navigation social-links".split()
 )
 NOT_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog form menu menubar".split())
 SECTIONS = frozenset("div section td body html".split())
@@ -43,25 +45,31 @@ ARTICLES = frozenset(["article", "main"])
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 SMOOTHING /= SMOOTHING.sum()
 LEAST_FACTOR = 3  # between the typical ratios of two clusters; closer ones are one
+LONG_TEXT = 500  # characters that no menu or advertisement has
 
 
 class _Lines(HTMLParser):
-    """Blocks of text with their section and the number of tags within."""
+    """Blocks of text with their section, article, number of tags within, and the elements around them that have a telling name.
+
+    A telling name is a class or id in ``NOT_ARTICLE``. Articles and named elements are numbered; 0 is no article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, hidden, section, in an article
-        self.lines: list[tuple[str, int, int]] = []
+        self.open: list[tuple[str, bool, int, int, tuple[int, ...]]] = [("", False, 0, 0, ())]  # tag, hidden, section, article, named
+        self.lines: list[tuple[str, int, int, int, tuple[int, ...]]] = []
+        self.around: dict[int, tuple[int, ...]] = {}  # the named elements that are or hold an article
         self.text: list[str] = []
-        self.tags = self.sections = 0
+        self.tags = self.sections = self.named = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.open[-1][2], self.tags))
+            _, _, section, article, named = self.open[-1]
+            self.lines.append((text, section, article, self.tags, named))
         self.text, self.tags = [], 0
 
-    def _hides(self, tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
+    def _hides(self, tag: str, attributes: list[tuple[str, str | None]], in_article: int) -> bool:
         if tag in HIDDEN or (tag == "header" and not in_article):
             return True
         for name, value in attributes:
@@ -69,9 +77,6 @@ class _Lines(HTMLParser):
                 return True
             if name == "role" and value in NOT_ARTICLE_ROLES:
                 return True
-            if name in ("class", "id") and value and tag not in ("html", "body"):
-                if any(w in NOT_ARTICLE for w in re.split(r"[^a-z]+", value.lower())):
-                    return True
         return False
 
     def handle_starttag(self, tag, attributes):
@@ -84,12 +89,18 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self._end_line()
             self._close("p", stop_at_block=True)
-        _, hidden, section, article = self.open[-1]
+        _, hidden, section, article, named = self.open[-1]
         hidden = hidden or self._hides(tag, attributes, article)
+        if any(name in ("class", "id") and value and not NOT_ARTICLE.isdisjoint(value.lower().split()) for name, value in attributes):
+            self.named += 1
+            named = (*named, self.named)
         if tag in ARTICLES or (tag in SECTIONS and not (tag == "td" and article)):
             self.sections += 1
             section = self.sections
-        self.open.append((tag, hidden, section, article or tag in ARTICLES))
+        if tag in ARTICLES:
+            article = section
+            self.around[article] = named
+        self.open.append((tag, hidden, section, article, named))
 
     def _close(self, tag: str, stop_at_block: bool) -> None:
         for place in range(len(self.open) - 1, 0, -1):
@@ -119,6 +130,24 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _without_named(parser: _Lines) -> list[tuple[str, int, int]]:
+    """Text, section and tags of the lines outside elements that are no article by their name.
+
+    A name alone never hides the page's longest article or most of its text.
+    """
+    articles, named, total = Counter(), Counter(), 0
+    for text, _, article, _, names in parser.lines:
+        total += len(text)
+        if article:
+            articles[article] += len(text)
+        for name in names:
+            named[name] += len(text)
+    kept = {name for name, size in named.items() if 2 * size > total and (size >= LONG_TEXT or not articles)}
+    if articles:
+        kept.update(parser.around[max(articles, key=articles.get)])
+    return [(text, section, tags) for text, section, _, tags, names in parser.lines if kept.issuperset(names)]
+
+
 def _threshold(levels: np.ndarray) -> float:
     """The middle between the two clusters of least squares; the lowest level if there is but one."""
     ordered = np.sort(levels)
@@ -136,7 +165,7 @@ def main_text(html: str) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = parser.lines
+    lines = _without_named(parser)
     if not lines:
         return ""
     ratios = np.array([len(text) / max(tags, 1) for text, _, tags in lines])

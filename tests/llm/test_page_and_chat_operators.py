@@ -89,6 +89,21 @@ def test_main_text_beside_a_teaser_article_is_found_by_its_ratios():
     assert told(text) == list(range(20)) and "Story 5" not in text
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<div class="content with-sidebar">', "</div>"),
+        ('<article class="post has-comments">', "</article>"),
+        ('<main id="social-policy">', "</main>"),
+        ('<div class="sidebar"><article>', "</article></div>"),
+        ('<article>Other news</article><div class="notice">', "</div>"),
+    ],
+)
+def test_a_name_never_hides_the_article(start, end):
+    text = main_text(f"<body>{start}{''.join(PROSE)}<div class='box comments'>first!</div>{end}<div class='ad'>buy</div></body>")
+    assert told(text) == list(range(20)) and "first!" not in text and "buy" not in text
+
+
 def test_longest_rule_decides_and_the_classifier_judges_the_rest(spark):
     urls = [f"http://{h}.example.{t}/{p}/{i}" for i in range(20) for h, t, p in (("A", "com", "de"), ("b", "com", "en"), ("c", "net", "es"), ("d", "org", "es"))]
     rows = list(enumerate([*urls, "https://www.example.com/en/1?x#y", "https://example.com", None, "no address"]))
