@@ -44,6 +44,7 @@ ARTICLES = frozenset(["article", "main"])
 
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 SMOOTHING /= SMOOTHING.sum()
+PROSE_RATIO = 100  # from here on, a longer paragraph is no more of an article than a shorter one
 LEAST_FACTOR = 3  # between the typical ratios of two clusters; closer ones are one
 LONG_TEXT = 500  # characters that no menu or advertisement has
 
@@ -169,7 +170,7 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     ratios = np.array([len(text) / max(tags, 1) for text, _, tags in lines])
-    levels = np.convolve(np.pad(np.log1p(ratios), 2, mode="edge"), SMOOTHING, mode="valid")
+    levels = np.convolve(np.pad(np.log1p(np.minimum(ratios, PROSE_RATIO)), 2, mode="edge"), SMOOTHING, mode="valid")
     threshold = _threshold(levels)
     content = {section for (_, section, _), level in zip(lines, levels) if level >= threshold}
     return "\n".join(text for text, section, _ in lines if section in content)

@@ -104,6 +104,12 @@ def test_a_name_never_hides_the_article(start, end):
     assert told(text) == list(range(20)) and "first!" not in text and "buy" not in text
 
 
+def test_a_very_long_paragraph_leaves_the_others():
+    parts = [f"<div>{part}</div>" for part in PROSE]
+    parts[7] = f"<div><p>Paragraph 7 {'goes on and on ' * 7000}</p></div>"
+    assert told(main_text(f"<body>{''.join(parts)}</body>")) == list(range(20))
+
+
 def test_longest_rule_decides_and_the_classifier_judges_the_rest(spark):
     urls = [f"http://{h}.example.{t}/{p}/{i}" for i in range(20) for h, t, p in (("A", "com", "de"), ("b", "com", "en"), ("c", "net", "es"), ("d", "org", "es"))]
     rows = list(enumerate([*urls, "https://www.example.com/en/1?x#y", "https://example.com", None, "no address"]))
