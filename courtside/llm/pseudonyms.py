@@ -31,13 +31,27 @@ PATTERN = re.compile(
     r"|(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?<=password=)[\w+/-]{6,128})"
     r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))"
-    r"|(?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![\w/-]))"
+    r"|(?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}(?=T[0-9]{2})|(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![\w/-])))"
     r"|(?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
     r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,5})(?!\w|\.[0-9]))"
     r"|(?P<card>(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w]|[.-][0-9]))"
 )
 
+# How card numbers are usually written; what follows such a number is no part of it.
+CARD_RUN = re.compile(r"[0-9]{13,19}(?![0-9])")
+CARD_GROUPS = re.compile(r"[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})(?![0-9])")
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 
 class Feistel:
     """Keyed permutations of the integers below a size, one per size and purpose."""
@@ -87,6 +101,29 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
+def _readings(kind: str, text: str, first: bool) -> list[str]:
+    """The values that may stand at the start of a match, which can reach into what follows them.
+
+    Which come first depends on the format alone, so that pseudonyms are read
+    like the values they stand for. Only the ``first`` reading of a row of
+    numbers may take it whole without a usual grouping.
+    """
+    if kind == "iban":
+        places = [place for place, c in enumerate(text, 1) if c != " "]
+        length = IBAN_LENGTHS.get(text[:2], len(places))
+        end = places[min(length, len(places)) - 1]
+        return [text[:end]] if not text[end : end + 1].isalnum() else []
+    if kind == "phone":
+        while sum(c.isdigit() for c in text) > 15 and (shorter := re.match(r"(.*[0-9)])[ .-]+[0-9]+$", text)):
+            text = shorter[1]
+    if kind == "card":
+        if run := CARD_RUN.match(text):
+            return [run[0]]
+        groups = CARD_GROUPS.match(text)
+        return list(dict.fromkeys([*([groups[0]] if groups else []), *([text] if first else [])]))
+    return [text]
+
+
 def _refill(shape: str, digits: str) -> str:
     """``shape`` with its letters and digits replaced in turn."""
     following = iter(digits)
@@ -181,20 +218,29 @@ class Pseudonyms:
         digits = re.sub(r"\D", "", text)
         if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
             return None
-        payload = digits[0] + self._number(digits[1:-1], "card")
+        groups = CARD_GROUPS.match(text)
+        inner = len(re.sub(r"\D", "", groups[0])) if groups and groups[0] != text else 0
+        # The usual groups at the start of a longer number must not become a card number of their own.
+        alone = lambda d: not inner or luhn_digit((digits[0] + d)[: inner - 1]) != (digits[0] + d)[inner - 1 : inner]
+        payload = digits[0] + self._number(digits[1:-1], "card", alone)
         return _refill(text, payload + luhn_digit(payload))
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values were replaced."""
-        count = 0
-
-        def one(match: re.Match) -> str:
-            nonlocal count
-            new = getattr(self, match.lastgroup)(match[0])
-            count += new is not None
-            return match[0] if new is None else new
-
-        return PATTERN.sub(one, text), count
+        count = done = start = tried = 0
+        parts = []
+        while match := PATTERN.search(text, start):
+            start = match.start()
+            for value in _readings(match.lastgroup, match[0], first=start >= tried):
+                new = getattr(self, match.lastgroup)(value)
+                if new is not None:
+                    parts += text[done:start], new
+                    done = start = start + len(value)
+                    count += 1
+                    break
+            else:
+                tried, start = max(tried, match.end()), start + 1
+        return "".join([*parts, text[done:]]), count
 
 
 def _reads_both_ways(days: int) -> bool:

@@ -49,6 +49,31 @@ def test_pseudonyms_keep_format_and_can_be_undone(text):
     assert Pseudonyms("other").replace(text)[0] != changed
 
 
+@pytest.mark.parametrize(
+    "text, kept",
+    [
+        ("4111111111111111 12/27", " 12/27"),
+        ("4111111111111111 123", " 123"),
+        ("4111 1111 1111 1111 123", " 123"),
+        ("4111-1111-1111-1111 12/27", " 12/27"),
+        ("AT61 1904 3002 3457 3201 BIC", " BIC"),
+        ("ES9121000418450200051332 BIC", " BIC"),
+        ("+1 632 555 4827 1000 2000 30", " 2000 30"),
+        ("2023-05-01T12:00", "T12:00"),
+    ],
+)
+def test_values_are_found_before_other_text(text, kept):
+    for key in map(str, range(30)):
+        changed, count = Pseudonyms(key).replace(text)
+        assert count == 1 and changed.endswith(kept) and changed != text
+        assert Pseudonyms(key, back=True).replace(changed) == (text, 1)
+
+
+def test_a_card_is_found_behind_another_number():
+    changed, count = Pseudonyms("key").replace("12 4111111111111111")
+    assert count == 1 and changed.startswith("12 ") and "4111111111111111" not in changed
+
+
 def test_addresses_stay_addresses():
     changed, _ = Pseudonyms("key").replace("from 17.252.227.210.")
     assert all(0 <= int(part) < 256 for part in changed[5:-1].split("."))
