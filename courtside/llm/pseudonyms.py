@@ -26,9 +26,13 @@ FEISTEL_ROUNDS = 8
 
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
+# A bare value after a name other than password is a secret only if it mixes letters and digits: code and prose have words there.
+SECRET_NAME = r"(?i:passwo?r?d|pwd|token|secret|key)[\"']?\s{0,4}[=:]\s{0,4}"
+SECRET_START = re.compile(SECRET_NAME + r"[\"']?")
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
-    r"|(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?<=password=)[\w+/-]{6,128})"
+    r"|(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?i:passwo?r?d|pwd)[\"']?\s{0,4}[=:]\s{0,4}[\w+/-]{6,512}"
+    rf"|{SECRET_NAME}(?:\"[^\s\"]{{6,512}}|'[^\s']{{6,512}}|(?=[\w+/-]{{0,512}}[0-9])(?=[\w+/-]{{0,512}}[A-Za-z])[\w+/-]{{8,512}}))"
     r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))"
     r"|(?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}(?=T[0-9]{2})|(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![\w/-])))"
@@ -165,7 +169,9 @@ class Pseudonyms:
         return f"{self._characters(name, 'email')}@{domain}"
 
     def secret(self, text: str) -> str:
-        kept = 4 if text[:4] in ("AKIA", "ASIA") else 0
+        name = SECRET_START.match(text)
+        kept = name.end() if name else 0
+        kept += 4 if text[kept : kept + 4] in ("AKIA", "ASIA") else 0
         return text[:kept] + self._characters(text[kept:], "secret")
 
     def iban(self, text: str) -> str | None:
@@ -251,7 +257,8 @@ def with_pseudonyms(documents: DataFrame, key: str, count_name: str | None = Non
     """The rows of ``documents`` with personal data in the column text replaced.
 
     Replaced are e-mail names, card numbers, IBANs, IP addresses, dates, US
-    social security numbers, phone numbers, access keys and passwords. Numbers
+    social security numbers, phone numbers, access keys, and what is given as a
+    password, token, secret or key (``token = "..."``). Numbers
     that fail their format's check are left alone, and so are null and empty
     texts. ``count_name`` adds a column with the number of values replaced;
     ``back`` turns pseudonyms into the values they stand for.
@@ -264,7 +271,7 @@ def with_pseudonyms(documents: DataFrame, key: str, count_name: str | None = Non
         pseudonyms = Pseudonyms(key, back)
         for batch in batches:
             column = batch.column(place)
-            maybe = pc.fill_null(pc.match_substring_regex(column, "[0-9@]|password="), False)
+            maybe = pc.fill_null(pc.match_substring_regex(column, "(?i)[0-9@]|(passwo?r?d|pwd|token|secret|key)[\"']?\\s*[=:]"), False)
             texts, counts = column.to_pylist() if pc.any(maybe).as_py() else None, [0] * len(column)
             for row in pc.indices_nonzero(maybe).to_pylist():
                 texts[row], counts[row] = pseudonyms.replace(texts[row])

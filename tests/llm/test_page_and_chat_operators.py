@@ -69,6 +69,30 @@ def test_values_are_found_before_other_text(text, kept):
         assert Pseudonyms(key, back=True).replace(changed) == (text, 1)
 
 
+@pytest.mark.parametrize(
+    "start, secret, end",
+    [  # credentials made up for the test
+        ('token = "', "9233a8ecf7c5b09fe5949719b6b82bc439e9329b", '" the'),
+        ('TOKEN = "', "9233A8ECF7C5B09FE5949719B6B82BC439E9329B", '"!!'),
+        ('{"client_secret": "', "correct.horse", '"}'),
+        ("api_key: ", "sk-12ab34cd56ef", "."),
+        ("password=", "hunterhunter", " now"),
+        ("Password: ", "hunterhunter", ""),
+    ],
+)
+def test_secrets_after_their_name_are_replaced(spark, start, secret, end):
+    text = start + secret + end
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = with_pseudonyms(frame, "key", "n").first()
+    assert row.n == 1 and secret not in row.text and row.text.startswith(start) and row.text.endswith(end)
+    assert Pseudonyms("key", back=True).replace(row.text) == (text, 1)
+
+
+def test_words_after_a_name_stay():
+    for text in ("token = tokenizer", "the key: patience", "key = lambda row: row"):
+        assert Pseudonyms("key").replace(text) == (text, 0)
+
+
 def test_a_card_is_found_behind_another_number():
     changed, count = Pseudonyms("key").replace("12 4111111111111111")
     assert count == 1 and changed.startswith("12 ") and "4111111111111111" not in changed
