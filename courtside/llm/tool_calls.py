@@ -1,27 +1,32 @@
 """Link the tool calls of chats to their results, in an order in which they can be run again.
 
-Calls and results are joined by conversation and identifier. A call may use
+Calls and results are joined by conversation and identifier. An identifier may
+start again in a later turn: its results then belong to the latest turn that
+asked, the first result to the first call and so on. A call may use
 another call's result by writing ``${identifier}`` in its arguments; the level
 of a call is the longest chain of such uses below it, so sorting by level puts
 every call behind those that it needs. Arguments are checked against the
 tool's schema, and each link is one line of canonical JSON: keys sorted, no
 white space between values.
 
-No window or list ever spans a conversation, so a very long one is split over
-tasks like any other rows.
+Windows span one identifier of a conversation, never the whole, so a very long
+one is split over tasks like any other rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.session import WorkTables
 
 REFERENCE = r"\$\{([^{}]+)\}"
 
+# A call is known by its identifier, by which time the identifier is asked for (round), and its place in that turn.
+KEY = ["conv_id", "call_id", "round", "nth"]
+
 # JSON Schema type names and how Spark names the types of parsed JSON values.
 TYPES = {
     "string": "STRING",
@@ -63,51 +68,90 @@ def argument_errors(arguments: Column, name: Column, schemas: Mapping[str, Mappi
     return cases.otherwise(F.array(F.lit("tool is unknown")))
 
 
-def _levels(calls: DataFrame, work: WorkTables) -> DataFrame:
-    """The level of every call (conv_id, call_id, level); calls that wait for themselves or for an unknown call have none."""
-    key = ["conv_id", "call_id"]
-    needs = work.save(
-        calls.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("needed"))
+def _pairs(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls with their results, by ``KEY``; either may be missing. ``asked`` tells whether the identifier has any call."""
+    each = calls.select("conv_id", "call_id", "turn", F.lit(0).alias("kind"), "place", F.xxhash64("name", "arguments").alias("tie"), "call", F.lit(None).cast("string").alias("text"))
+    each = each.unionByName(
+        results.select("conv_id", "call_id", "turn", F.lit(1).alias("kind"), F.lit(0).alias("place"), F.xxhash64("text").alias("tie"), "text"),
+        allowMissingColumns=True,
     )
-    waiting = needs.groupBy(*key).agg(F.count("*").alias("needs"))
-    ready = calls.join(waiting, key, "left_anti").select(*key, F.lit(0).alias("level"))
+    same = Window.partitionBy("conv_id", "call_id")
+    running = same.orderBy(F.col("turn").asc_nulls_last(), "kind", "place", "tie")
+    follows = (F.lag("kind").over(running) == 0) & F.lag("turn").over(running).eqNullSafe(F.col("turn"))
+    each = each.withColumn("starts", ((F.col("kind") == 0) & ~F.coalesce(follows, F.lit(False))).cast("int"))
+    each = each.withColumn("round", F.sum("starts").over(running.rowsBetween(Window.unboundedPreceding, 0)))
+    each = each.withColumn("early", F.col("round") == 0).withColumn("round", F.greatest("round", F.lit(1)))
+    alike = Window.partitionBy("conv_id", "call_id", "round", "kind").orderBy("early", F.col("turn").asc_nulls_last(), "place", "tie")
+    each = each.withColumn("nth", F.row_number().over(alike)).withColumn("asked", F.max("starts").over(same) == 1)
+    of = lambda kind, value: F.first(F.when(F.col("kind") == kind, value), ignorenulls=True)
+    return each.groupBy(*KEY, "asked").agg(
+        of(0, F.struct("turn", "place", "call.name", "call.arguments")).alias("c"), of(1, F.struct("turn", "text")).alias("result")
+    )
+
+
+def _needs(calls: DataFrame) -> DataFrame:
+    """Which call each call needs: the latest of that identifier up to its own turn, or else the first."""
+    uses = calls.select(*KEY, "turn", F.explode("uses").alias("needed"), F.lit(1).alias("kind"))
+    asked = calls.filter("nth = 1").select("conv_id", "turn", F.col("call_id").alias("needed"), F.lit(0).alias("kind"), F.col("round").alias("at"))
+    running = Window.partitionBy("conv_id", "needed").orderBy(F.col("turn").asc_nulls_last(), "kind").rowsBetween(Window.unboundedPreceding, 0)
+    latest = uses.unionByName(asked, allowMissingColumns=True).withColumn("latest", F.max("at").over(running)).filter("kind = 1")
+    # A call that names its own identifier means the time before.
+    at = F.when(F.col("needed") == F.col("call_id"), F.col("round") - 1).otherwise(F.col("latest"))
+    return latest.select(*KEY, "needed", F.greatest(at, F.lit(1)).alias("needed_round"))
+
+
+def _levels(calls: DataFrame, work: WorkTables) -> DataFrame:
+    """The level of every call (``KEY``, level); calls that wait for themselves or for an unknown call have none."""
+    needs = work.save(_needs(calls))
+    waiting = needs.groupBy(*KEY).agg(F.count("*").alias("needs"))
+    ready = calls.join(waiting, KEY, "left_anti").select(*KEY, F.lit(0).alias("level"))
     settled = work.save(ready)
     while True:
-        known = settled.select("conv_id", F.col("call_id").alias("needed"), "level")
-        met = needs.join(settled, key, "left_anti").join(known, ["conv_id", "needed"]).groupBy(*key).agg(F.count("*").alias("met"), F.max("level").alias("level"))
-        following = work.save(met.join(waiting, key).filter("met = needs").select(*key, (F.col("level") + 1).alias("level")))
+        known = settled.filter("nth = 1").select("conv_id", F.col("call_id").alias("needed"), F.col("round").alias("needed_round"), "level")
+        met = needs.join(settled, KEY, "left_anti").join(known, ["conv_id", "needed", "needed_round"])
+        met = met.groupBy(*KEY).agg(F.count("*").alias("met"), F.max("level").alias("level"))
+        following = work.save(met.join(waiting, KEY).filter("met = needs").select(*KEY, (F.col("level") + 1).alias("level")))
         if following.isEmpty():
             return settled
         settled = settled.unionByName(following)
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row per tool call or result without a call, in running order.
+    """One row per tool call and per result without a call, in running order.
 
     ``messages`` has conv_id, turn, text, tool_calls (a list of id, name and
     arguments as JSON text) and tool_call_id, which a result carries; other
-    columns are ignored. Where an identifier repeats in a conversation, its
-    first call and its first result count. Calls without an identifier are
-    left out.
+    columns are ignored. No call or result is left out. Where messages of one turn
+    ask for the same identifier, nothing tells whose result is whose: they are
+    paired in a fixed but arbitrary order.
 
     Returns conv_id, level, turn, call_id, name, status (linked, unanswered,
-    orphan for a result without a call, blocked for a call that needs itself
-    or an unknown call), errors of the arguments, and record, the link as
-    canonical JSON. Rows are sorted by conversation, level and turn, blocked
-    calls and orphans last.
+    orphan for a result without a call, repeated for a further result of
+    answered calls, blocked for a call that needs itself or an unknown call,
+    unidentified for a call or result without a conversation and a call without
+    an identifier), errors of the arguments, and record, the link as canonical
+    JSON. Rows are sorted by conversation, level and turn, those without a
+    level last.
     """
     work = WorkTables(messages.sparkSession, "tool-calls")
-    key = ["conv_id", "call_id"]
-    each = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
-    calls = each.filter("conv_id is not null and call.id is not null").groupBy("conv_id", F.col("call.id").alias("call_id"))
-    calls = calls.agg(F.min(F.struct("turn", "place", F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"))).alias("c"))
-    calls = work.save(calls.select(*key, "c.*"))
-    results = messages.filter("conv_id is not null and tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
-    results = results.agg(F.min(F.struct("turn", "text")).alias("result"))
-
-    linked = calls.join(results, key, "full_outer").join(_levels(calls, work), key, "left")
+    calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
+    calls = calls.select("*", F.col("call.id").alias("call_id"), "call.name", "call.arguments")
+    results = messages.filter("tool_call_id is not null").select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text")
+    identified = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+
+    pairs = _pairs(calls.filter(identified), results.filter(identified))
+    uses = F.array_distinct(F.regexp_extract_all("c.arguments", F.lit(REFERENCE), 1))
+    keyed = work.save(pairs.filter("c is not null").select(*KEY, "c.turn", uses.alias("uses")))
+    linked = pairs.join(_levels(keyed, work), KEY, "left").select("conv_id", "call_id", "asked", "level", "c.*", "result")
+    others = calls.filter(~identified).select("conv_id", "call_id", "turn", "place", "name", "arguments")
+    others = others.unionByName(results.filter(~identified).select("conv_id", "call_id", F.struct("turn", "text").alias("result")), allowMissingColumns=True)
+    linked = linked.unionByName(others, allowMissingColumns=True)
     status = (
-        F.when(F.col("place").isNull(), "orphan").when(F.col("level").isNull(), "blocked").when(F.col("result").isNull(), "unanswered").otherwise("linked")
+        F.when(F.col("asked").isNull(), "unidentified")
+        .when(F.col("place").isNull(), F.when(F.col("asked"), "repeated").otherwise("orphan"))
+        .when(F.col("level").isNull(), "blocked")
+        .when(F.col("result").isNull(), "unanswered")
+        .otherwise("linked")
     )
     as_value = lambda text: F.coalesce(F.try_parse_json(text), text.cast("variant"))
     record = F.struct(

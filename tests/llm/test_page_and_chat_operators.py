@@ -194,3 +194,38 @@ def test_tool_calls_follow_what_they_need(spark):
     assert (got["a"].errors, got["b"].errors) == ([], [])
     assert got["c"].errors == ["q is missing", "n is no integer"]
     assert (got["f"].errors, got["g"].errors) == (["arguments are no JSON"], ["arguments are no JSON"])
+
+
+def test_every_call_of_a_repeated_identifier_is_kept(spark):
+    # Chat turns made up for the test.
+    call = lambda i, q: (i, "find", json.dumps({"q": q}))
+    rows = [
+        (1, 0, None, [call("call_0", "first")], None),
+        (1, 1, "one", None, "call_0"),
+        (1, 2, None, [call("call_0", "never answered")], None),
+        (1, 4, None, [call("call_0", "third ${call_0}"), call("call_0", "fourth"), call("x", "${call_0}")], None),
+        (1, 5, "three", None, "call_0"),
+        (1, 6, "four", None, "call_0"),
+        (1, 7, "five", None, "call_0"),
+        (1, 8, None, [call(None, "no identifier")], None),
+        (None, 0, None, [call("a", "no conversation")], None),
+        (None, 1, "lost", None, "a"),
+        (2, None, None, [call("a", "no turn")], None),
+        (2, None, "answer", None, "a"),
+    ]
+    kind = "conv_id long, turn long, text string, tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string"
+    schemas = {"find": {"properties": {"q": {"type": "string"}}}}
+    records = [(r, json.loads(r.record)) for r in link_tool_calls(spark.createDataFrame(rows, kind), schemas).collect()]
+    got = {((record["arguments"] or {}).get("q"), record["result"], r.status, r.level) for r, record in records}
+    assert len(records) == 10 and got == {
+        ("first", "one", "linked", 0),
+        ("never answered", None, "unanswered", 0),
+        ("third ${call_0}", "three", "linked", 1),
+        ("fourth", "four", "linked", 0),
+        ("${call_0}", None, "unanswered", 2),
+        (None, "five", "repeated", None),
+        ("no identifier", None, "unidentified", None),
+        ("no conversation", None, "unidentified", None),
+        (None, "lost", "unidentified", None),
+        ("no turn", "answer", "linked", 0),
+    }
