@@ -84,6 +84,9 @@ def _near(a: str, b: str) -> Column:
 def _components(prints: DataFrame, work: WorkTables) -> DataFrame:
     """(node, component) of all fingerprints that are linked with another one."""
     same = Window.partitionBy("variant")
+    # A few megabytes of fingerprints emit many rows, so they are spread over tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(tasks, "fingerprint")
     emitted = prints.select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
     met = emitted.select("*", F.min("fingerprint").over(same).alias("pivot"), F.max("fingerprint").over(same).alias("last"))
     met = work.save(met.filter("pivot < last").drop("last"))
