@@ -112,6 +112,11 @@ def completed_games(poss: DataFrame) -> DataFrame:
     return poss.filter(F.col("possession_end_time") == 0).select("game_id").distinct()
 
 
+def game_seasons(schedule: DataFrame) -> DataFrame:
+    """The season under which each game was listed last; copies of a listing don't matter."""
+    return schedule.groupBy("game_id").agg(F.max_by("season", "date").alias("season"))
+
+
 def team_tempo(poss: DataFrame, plays: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per season and team: possessions per 40 minutes and points per 100 possessions.
 
@@ -119,7 +124,7 @@ def team_tempo(poss: DataFrame, plays: DataFrame, schedule: DataFrame) -> DataFr
     are left out. It lasts until the lowest clock that any of its possessions
     reaches, plus five minutes for every overtime period among its plays.
     """
-    season = schedule.groupBy("game_id").agg(F.max_by("season", "date").alias("season"))
+    season = game_seasons(schedule)
     overtime = plays.filter(F.col("half") > 2).groupBy("game_id").agg(F.countDistinct("half").alias("periods"))
     each = poss.groupBy("game_id", F.col("poss_team").alias("team")).agg(
         F.count("*").alias("possessions"), F.sum("possession_points").alias("points"), F.min("possession_end_time").alias("end")
@@ -207,22 +212,27 @@ def play_type_counts(plays: DataFrame) -> DataFrame:
     )
 
 
-def rebounds_by_player(plays: DataFrame) -> DataFrame:
-    """Offensive and defensive rebounds per rebounder and team across the play table."""
+def credited_rebounds(plays: DataFrame) -> DataFrame:
+    """One row per rebound credited to a player: game_id, team, player, and o or d as 1."""
     ld = T.lowered()
     rebounds = plays.filter(ld.contains("rebound")).select(
+        "game_id",
         "description",
         PL.resolved_action_team().alias("team"),
         T.flag(ld, ["offensive rebound"]).alias("offensive_rebound"),
         T.flag(ld, ["defensive rebound"]).alias("defensive_rebound"),
     )
-    named = rebounds.select("team", *PL.rebounder_columns())
+    named = rebounds.select("game_id", "team", *PL.rebounder_columns())
     roles = F.array(
         F.struct(F.col("offensive_rebound_player").alias("player"), F.lit(1).alias("o"), F.lit(0).alias("d")),
         F.struct(F.col("defensive_rebound_player").alias("player"), F.lit(0).alias("o"), F.lit(1).alias("d")),
     )
-    credited = named.select("team", F.inline(roles)).filter(F.col("player") != "")
-    return credited.groupBy("team", "player").agg(
+    return named.select("game_id", "team", F.inline(roles)).filter(F.col("player") != "")
+
+
+def rebounds_by_player(plays: DataFrame) -> DataFrame:
+    """Offensive and defensive rebounds per rebounder and team across the play table."""
+    return credited_rebounds(plays).groupBy("team", "player").agg(
         F.sum("o").cast("long").alias("offensive_rebounds"), F.sum("d").cast("long").alias("defensive_rebounds")
     )
 
@@ -266,3 +276,112 @@ def possession_outcomes(poss: DataFrame) -> DataFrame:
         "mean_seconds",
         "median_seconds",
     )
+
+
+def outcomes_by_shot_kind(endings: DataFrame) -> DataFrame:
+    """Per outcome of ``possession_endings``: possessions, their share of all, points and seconds.
+
+    Possessions without an owner are left out. The exact median keeps a count
+    per distinct number of seconds.
+    """
+    owned = endings.filter(F.col("poss_team").isNotNull())
+    per = owned.groupBy("outcome").agg(
+        F.count("*").alias("possessions"),
+        F.sum("possession_points").cast("long").alias("points"),
+        F.avg("play_length").alias("mean_seconds"),
+        F.median(F.col("play_length").cast("double")).alias("median_seconds"),
+    )
+    # One row per outcome, eleven at most.
+    total = F.sum("possessions").over(Window.partitionBy(F.lit(0)))
+    return per.select(
+        "outcome", "possessions", (F.col("possessions") / total).alias("share"), "points", "mean_seconds", "median_seconds"
+    )
+
+
+def rebound_rates(poss: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per game and team, offensive rebounds per missed field goal, beside the rebounds credited to players.
+
+    The rate can exceed one, because missed free throws are rebounded too. It
+    is NULL without a missed field goal. Possessions drop some plays and count
+    split ones twice, so the two rebound counts may differ; where they are far
+    apart, a game's feed deserves a look.
+    """
+    owned = poss.filter(F.col("poss_team").isNotNull()).groupBy("game_id", F.col("poss_team").alias("team"))
+    totals = owned.agg(
+        F.coalesce(F.sum("offensive_rebound"), F.lit(0)).cast("long").alias("offensive_rebounds"),
+        F.coalesce(F.sum("shot_attempt") - F.sum("made_shot"), F.lit(0)).cast("long").alias("missed_field_goals"),
+    )
+    credited = credited_rebounds(plays).groupBy("game_id", "team").agg(F.sum("o").alias("credited"))
+    missed = F.col("missed_field_goals")
+    return totals.join(credited, ["game_id", "team"], "left").select(
+        "game_id",
+        "team",
+        "offensive_rebounds",
+        "missed_field_goals",
+        F.when(missed != 0, F.col("offensive_rebounds") / missed).cast("double").alias("rebound_rate"),
+        F.coalesce("credited", F.lit(0)).cast("long").alias("player_rebounds"),
+    )
+
+
+# A play's copies agree in these columns; other columns may differ between two loads of a game.
+BOX_SCORE_COLUMNS = [
+    "game_id",
+    "play_id",
+    "home",
+    "away",
+    "description",
+    "action_team",
+    "shooter",
+    "assist",
+    "shot_outcome",
+    "three_pt",
+    "free_throw",
+]
+
+
+def _player_name(name: F.Column) -> F.Column:
+    """Lower-cased, without outer white space, and with single spaces inside; NULL if nothing is left."""
+    clean = F.regexp_replace(F.regexp_replace(F.lower(name), r"\s+", " "), "^ | $", "")
+    return F.when(clean != "", clean)
+
+
+def player_box_scores(plays: DataFrame) -> DataFrame:
+    """Per game, team and player: points, shots made and tried, assists and rebounds.
+
+    Plays count once however often a game was loaded. The distinct plays are an
+    aggregate over all the columns that matter, so a re-appended game's copies
+    are combined before the shuffle and its plays spread over all tasks. Each
+    play then gives one row per player that it names.
+    """
+    ld = T.lowered()
+    distinct = plays.select(*BOX_SCORE_COLUMNS).distinct()
+    named = distinct.select(
+        "*",
+        PL.resolved_action_team().alias("team"),
+        T.flag(ld, ["offensive rebound"]).alias("offensive_rebound"),
+        T.flag(ld, ["defensive rebound"]).alias("defensive_rebound"),
+    ).select("*", *PL.rebounder_columns())
+    free, three = F.coalesce("free_throw", F.lit(False)), F.coalesce("three_pt", F.lit(False))
+    made = F.coalesce(F.col("shot_outcome") == "made", F.lit(False))
+    counts = {
+        "field_goals_made": ("shooter", ~free & made),
+        "field_goal_attempts": ("shooter", ~free),
+        "three_points_made": ("shooter", ~free & three & made),
+        "three_point_attempts": ("shooter", ~free & three),
+        "free_throws_made": ("shooter", free & made),
+        "free_throw_attempts": ("shooter", free),
+        "assists": ("assist", F.lit(True)),
+        "offensive_rebounds": ("offensive_rebound_player", F.lit(True)),
+        "defensive_rebounds": ("defensive_rebound_player", F.lit(True)),
+    }
+    roles = [
+        F.struct(
+            _player_name(F.col(role)).alias("player"),
+            *[(condition & F.lit(role == whose)).cast("int").alias(name) for name, (whose, condition) in counts.items()],
+        )
+        for role in ("shooter", "assist", "offensive_rebound_player", "defensive_rebound_player")
+    ]
+    credits = named.select("game_id", "team", F.inline(F.array(*roles))).filter(F.col("player").isNotNull())
+    totals = credits.groupBy("game_id", "team", "player").agg(*[F.sum(name).cast("long").alias(name) for name in counts])
+    points = F.col("free_throws_made") + 2 * F.col("field_goals_made") + F.col("three_points_made")
+    return totals.select("game_id", "team", "player", points.cast("long").alias("points"), *counts)

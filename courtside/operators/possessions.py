@@ -19,6 +19,7 @@ the pipeline has one exchange and no Python evaluation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -249,11 +250,12 @@ def _resolve(kept: DataFrame, w: Window, game_seconds: int) -> DataFrame:
     )
 
 
-def _grouped_possessions(units: DataFrame) -> DataFrame:
+def _grouped_possessions(units: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Possession groups; a group with _span > 1 stands for that many possessions.
 
     Event flags are read from the text only here, after the windows, so the
-    window buffers do not carry them.
+    window buffers do not carry them. ``extra`` are further aggregates over a
+    possession's plays.
     """
     units = units.select("*", *T.event_flags(T.lowered()))
     mult = F.col("_mult")
@@ -292,13 +294,14 @@ def _grouped_possessions(units: DataFrame) -> DataFrame:
         wsum(F.col("block"), "block"),
         wsum(F.col("offensive_rebound"), "offensive_rebound"),
         wsum(F.col("defensive_rebound"), "defensive_rebound"),
+        *extra,
     )
 
 
-def _expand_spans(groups: DataFrame) -> DataFrame:
+def _expand_spans(groups: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per possession: a spanning group gives consecutive ids."""
     ids = F.explode(F.sequence(F.col("possession_id"), F.col("possession_id") + F.col("_span") - 1))
-    return groups.withColumn("possession_id", ids).select(*POSSESSION_COLUMNS)
+    return groups.withColumn("possession_id", ids).select(*POSSESSION_COLUMNS, *extra)
 
 
 def _audit_columns(over_game: Window) -> list[Column]:
@@ -393,6 +396,67 @@ def possessions(plays: DataFrame, validate: str = "home", game_seconds: int = ru
     return _expand_spans(_validated_groups(groups, validate))
 
 
+# Shot kinds by the phrases that tell them, first match first; any other shot is a two.
+SHOT_KINDS = (("free_throw", ("free throw",)), ("three", ("three point",)), ("paint", rules.PAINT_KEYWORDS))
+
+
+def _deciding_event(text: Column) -> Column:
+    """What a play decides: 'turnover', or a shot's kind and result such as 'paint_made'; else NULL."""
+    made = text.contains("made")
+    kind = F.lit("two")
+    for name, phrases in reversed(SHOT_KINDS):
+        kind = F.when(T.contains_any(text, phrases), F.lit(name)).otherwise(kind)
+    shot = F.concat_ws("_", kind, F.when(made, F.lit("made")).otherwise(F.lit("missed")))
+    return F.when(text.contains("turnover"), F.lit("turnover")).when(made | text.contains("missed"), shot)
+
+
+def possession_endings(plays: DataFrame, validate: str = "home", game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
+    """The validated possessions with ``outcome``: what their last deciding play was.
+
+    The last turnover or shot among a possession's plays decides. Without one
+    the outcome is 'timeout' if any play mentions a timeout, else 'other'. It is
+    found in the aggregate that forms the possessions, without another pass.
+    """
+    text = T.lowered()
+    event = _deciding_event(text)
+    last = F.max(F.when(event.isNotNull(), F.struct("seq", event.alias("event")))).alias("_last")
+    timeout = F.max(F.coalesce(text.contains("timeout"), F.lit(False))).alias("_timeout")
+    groups = _grouped_possessions(build_stages(plays, game_seconds).units, (last, timeout))
+    ended = _expand_spans(_validated_groups(groups, validate), ("_last", "_timeout"))
+    without = F.when(F.col("_timeout"), F.lit("timeout")).otherwise(F.lit("other"))
+    return ended.withColumn("outcome", F.coalesce("_last.event", without)).drop("_last", "_timeout")
+
+
+def game_flow(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
+    """Lead changes and each side's largest lead per game and half, from the repaired scores.
+
+    A row changes the lead when the last lead before it in the game, ties
+    passed over, was the other side's; it counts in its own half. Rows without
+    both scores tell nothing. A side that never led has a largest lead of 0.
+    """
+    sequenced = build_stages(plays, game_seconds).sequenced
+    margin = F.col("_rep_home") - F.col("_rep_away")
+    # The pipeline's own order, so its sort is used again.
+    before = Window.partitionBy("game_id").orderBy(*sequence_order()).rowsBetween(Window.unboundedPreceding, -1)
+    led = sequenced.select(
+        "game_id",
+        "half",
+        margin.alias("margin"),
+        F.last(F.when(margin != 0, F.signum(margin)), ignorenulls=True).over(before).alias("leader"),
+    )
+    changed = F.coalesce(F.signum("margin") * F.col("leader") < 0, F.lit(False))
+
+    def largest(lead: Column) -> Column:
+        return F.greatest(F.coalesce(F.max(lead), F.lit(0)), F.lit(0)).cast("int")
+
+    return led.groupBy("game_id", "half").agg(
+        F.count_if(changed).alias("lead_changes"),
+        largest(F.col("margin")).alias("largest_home_lead"),
+        largest(-F.col("margin")).alias("largest_away_lead"),
+        largest(F.abs("margin")).alias("largest_lead"),
+    )
+
+
 def game_status(plays: DataFrame, validate: str = "home", game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
     """Per game with possessions: ``rejected`` by validation, and ``completed``.
 

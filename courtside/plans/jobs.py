@@ -18,6 +18,7 @@ from courtside.operators import games as GM
 from courtside.operators import ordering as OR
 from courtside.operators import plays as PL
 from courtside.operators import possessions as PO
+from courtside.operators import ratings as RA
 from courtside.operators import segmentation as SG
 from courtside.plans import refresh as RF
 from courtside.session import table, work_dir
@@ -230,6 +231,13 @@ def approximate_distribution(spark, data_dir, bins=30, num_points=1000, col="hom
     return DI.approximate_distribution(_score_sample(spark, data_dir, col), col, bins, num_points)
 
 
+def season_score_distributions(spark, data_dir, bins=30, num_points=1000):
+    """Each season's final home scores as a density histogram and a kernel density."""
+    seasons = GM.game_seasons(schedule_of(spark, data_dir))
+    sample = fill_scores(spark, data_dir).join(seasons, "game_id")
+    return DI.approximate_distribution(sample, "home_score", bins, num_points, by=["season"])
+
+
 # Text and play views --------------------------------------------------------
 
 
@@ -398,3 +406,25 @@ def read_play_table(spark, data_dir, date_from=None, date_to=None):
 def possession_outcomes(spark, data_dir):
     """How validated possessions end, and how long each kind takes."""
     return GM.possession_outcomes(possessions(spark, data_dir))
+
+
+def outcomes_by_shot_kind(spark, data_dir):
+    """How possessions end, by shot kind made or missed, turnover or timeout."""
+    return GM.outcomes_by_shot_kind(PO.possession_endings(plays_of(spark, data_dir)))
+
+
+def adjusted_efficiency(spark, data_dir, penalty=RA.PENALTY):
+    """Team ratings per season, adjusted for the strength of the opponents."""
+    return RA.adjusted_efficiency(possessions(spark, data_dir), schedule_of(spark, data_dir), penalty)
+
+
+def player_box_scores(spark, data_dir):
+    return GM.player_box_scores(plays_of(spark, data_dir))
+
+
+def game_flow(spark, data_dir):
+    return PO.game_flow(plays_of(spark, data_dir))
+
+
+def rebound_rates(spark, data_dir):
+    return GM.rebound_rates(possessions(spark, data_dir), plays_of(spark, data_dir))

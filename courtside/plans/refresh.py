@@ -129,6 +129,24 @@ def _load_newest(files: DataFrame, target: str, mode: str = "replace", quarantin
     return chosen
 
 
+REPEATED_PLAYS = "repeated_plays.csv"
+
+
+def compact_play_table(spark: SparkSession, target: str, worklist_dir: str) -> DataFrame:
+    """Drop repeated rows from the play table at target, and list the games whose loads disagree.
+
+    Loads that append add every play of a game once more, which doubles summed
+    seconds and event counts. Rows that are equal in all columns are reduced to
+    one. Where a play_id still occurs more than once, two loads of the game
+    differ, and nothing tells which is newer: both stay, and the game goes on
+    the worklist ``REPEATED_PLAYS`` to be fetched again.
+    """
+    clean = TB.drop_repeated_rows(spark, target)
+    repeated = clean.groupBy("game_id", "play_id").count().filter("count > 1")
+    TB.write_worklist(repeated, worklist_dir, fixed_name=REPEATED_PLAYS)
+    return clean
+
+
 def daily_refresh(
     schedule: DataFrame,
     files: DataFrame,
