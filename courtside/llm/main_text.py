@@ -3,17 +3,19 @@
 The standard library's parser streams a page as events, from which every block
 of text becomes a line with its ratio of characters to tags. The ratios' logs
 are smoothed along the page by a Gaussian and split into two clusters. Lines of
-the upper one mark content regions: each region is the whole section that holds
-such a line, short paragraphs included. An article element is a section like
-any other. Parts that are no article by their markup, such as menus, forms or
-reader comments, take no part.
+the upper one mark content. The region around them, which is the article element
+that they stand in or else the smallest section that holds them all, is kept
+whole, headlines and short paragraphs included; only its lists of links go.
+Parts that are no article by their markup, such as menus, forms or reader
+comments, take no part.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ NOT_ARTICLE = frozenset(
     "site-footer site-header site-navigation social-links".split()
 )
 NOT_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog form menu menubar".split())
-SECTIONS = frozenset("div section td body html".split())
+SECTIONS = frozenset("div section td".split())
 ARTICLES = frozenset(["article", "main"])
 
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
@@ -49,26 +51,49 @@ LEAST_FACTOR = 3  # between the typical ratios of two clusters; closer ones are
 LONG_TEXT = 500  # characters that no menu or advertisement has
 
 
+class _Element(NamedTuple):
+    tag: str
+    hidden: bool
+    section: int
+    article: int
+    named: int  # the innermost element around with a telling name: a class or id in NOT_ARTICLE
+    link: bool
+
+
+class _Line(NamedTuple):
+    text: str
+    section: int
+    article: int
+    named: int
+    tags: int
+    linked: int  # characters within links
+
+
 class _Lines(HTMLParser):
-    """Blocks of text with their section, article, number of tags within, and the elements around them that have a telling name.
+    """Blocks of text with the elements that they stand in.
 
-    A telling name is a class or id in ``NOT_ARTICLE``. Articles and named elements are numbered; 0 is no article.
+    Sections (articles among them) and elements with a telling name are
+    numbered from 1 in page order, so what encloses an element has a smaller
+    number; 0 is the page.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, int, tuple[int, ...]]] = [("", False, 0, 0, ())]  # tag, hidden, section, article, named
-        self.lines: list[tuple[str, int, int, int, tuple[int, ...]]] = []
-        self.around: dict[int, tuple[int, ...]] = {}  # the named elements that are or hold an article
+        self.open = [_Element("", False, 0, 0, 0, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of open elements, by tag
+        self.blocks: list[int] = []  # places of open elements that are not inline
+        self.lines: list[_Line] = []
+        self.section_in, self.named_in = [0], [0]  # what encloses each section and named element
+        self.around: dict[int, int] = {}  # the innermost named element that is or holds an article
         self.text: list[str] = []
-        self.tags = self.sections = self.named = 0
+        self.tags = self.linked = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, _, section, article, named = self.open[-1]
-            self.lines.append((text, section, article, self.tags, named))
-        self.text, self.tags = [], 0
+            inner = self.open[-1]
+            self.lines.append(_Line(text, inner.section, inner.article, inner.named, self.tags, self.linked))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def _hides(self, tag: str, attributes: list[tuple[str, str | None]], in_article: int) -> bool:
         if tag in HIDDEN or (tag == "header" and not in_article):
@@ -90,26 +115,32 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self._end_line()
             self._close("p", stop_at_block=True)
-        _, hidden, section, article, named = self.open[-1]
+        _, hidden, section, article, named, link = self.open[-1]
         hidden = hidden or self._hides(tag, attributes, article)
         if any(name in ("class", "id") and value and not NOT_ARTICLE.isdisjoint(value.lower().split()) for name, value in attributes):
-            self.named += 1
-            named = (*named, self.named)
+            self.named_in.append(named)
+            named = len(self.named_in) - 1
         if tag in ARTICLES or (tag in SECTIONS and not (tag == "td" and article)):
-            self.sections += 1
-            section = self.sections
+            self.section_in.append(section)
+            section = len(self.section_in) - 1
         if tag in ARTICLES:
             article = section
             self.around[article] = named
-        self.open.append((tag, hidden, section, article, named))
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append(_Element(tag, hidden, section, article, named, link or tag == "a"))
 
     def _close(self, tag: str, stop_at_block: bool) -> None:
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place][0] == tag:
-                del self.open[place:]
-                return
-            if stop_at_block and self.open[place][0] not in INLINE:
-                return
+        if not self.places[tag]:
+            return
+        place = self.places[tag][-1]
+        if stop_at_block and self.blocks and self.blocks[-1] > place:
+            return
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+        while self.blocks and self.blocks[-1] >= place:
+            self.blocks.pop()
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
@@ -123,30 +154,35 @@ class _Lines(HTMLParser):
         self._close(tag, stop_at_block=tag == "p" or tag in INLINE - HIDDEN)
 
     def handle_data(self, data):
-        if not self.open[-1][1]:
+        if not self.open[-1].hidden:
             self.text.append(data)
+            self.linked += len(data) if self.open[-1].link else 0
 
     def close(self):
         super().close()
         self._end_line()
 
 
-def _without_named(parser: _Lines) -> list[tuple[str, int, int]]:
-    """Text, section and tags of the lines outside elements that are no article by their name.
+def _without_named(parser: _Lines) -> list[_Line]:
+    """The lines outside elements that are no article by their name.
 
     A name alone never hides the page's longest article or most of its text.
     """
-    articles, named, total = Counter(), Counter(), 0
-    for text, _, article, _, names in parser.lines:
-        total += len(text)
-        if article:
-            articles[article] += len(text)
-        for name in names:
-            named[name] += len(text)
-    kept = {name for name, size in named.items() if 2 * size > total and (size >= LONG_TEXT or not articles)}
-    if articles:
-        kept.update(parser.around[max(articles, key=articles.get)])
-    return [(text, section, tags) for text, section, _, tags, names in parser.lines if kept.issuperset(names)]
+    articles, named = Counter(), [0] * len(parser.named_in)
+    for line in parser.lines:
+        articles[line.article] += len(line.text)
+        named[line.named] += len(line.text)
+    for inner in range(len(named) - 1, 0, -1):
+        named[parser.named_in[inner]] += named[inner]
+    del articles[0]
+    kept = [2 * size > named[0] and (size >= LONG_TEXT or not articles) for size in named]
+    kept[0] = True
+    name = parser.around[max(articles, key=articles.get)] if articles else 0
+    while name:
+        kept[name], name = True, parser.named_in[name]
+    for inner in range(1, len(kept)):
+        kept[inner] = kept[inner] and kept[parser.named_in[inner]]
+    return [line for line in parser.lines if kept[line.named]]
 
 
 def _threshold(levels: np.ndarray) -> float:
@@ -161,6 +197,20 @@ def _threshold(levels: np.ndarray) -> float:
     return ordered[0]
 
 
+def _region(parser: _Lines, chosen: set[int]) -> set[int]:
+    """The smallest section that holds all the chosen ones, with the sections in it; none if only the page does."""
+    held = [int(section in chosen) for section in range(len(parser.section_in))]
+    for root in range(len(held) - 1, 0, -1):
+        if chosen and held[root] == len(chosen):
+            region = {root}
+            for section in range(root + 1, len(held)):
+                if parser.section_in[section] in region:
+                    region.add(section)
+            return region
+        held[parser.section_in[root]] += held[root]
+    return set()
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article, each on a line of its own; empty if there are none."""
     parser = _Lines()
@@ -169,11 +219,21 @@ def main_text(html: str) -> str:
     lines = _without_named(parser)
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, _, tags in lines])
+    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     levels = np.convolve(np.pad(np.log1p(np.minimum(ratios, PROSE_RATIO)), 2, mode="edge"), SMOOTHING, mode="valid")
     threshold = _threshold(levels)
-    content = {section for (_, section, _), level in zip(lines, levels) if level >= threshold}
-    return "\n".join(text for text, section, _ in lines if section in content)
+    content = {(line.section, line.article) for line, level in zip(lines, levels) if level >= threshold}
+    sections, articles = {section for section, _ in content}, {article for _, article in content if article}
+    region = _region(parser, {section for section, article in content if not article})
+    links = Counter()
+    for line in lines:
+        links[line.section] += 2 * line.linked - len(line.text)
+
+    def belongs(line: _Line) -> bool:
+        around = line.article in articles or (not line.article and line.section in region)
+        return line.section in sections or (around and links[line.section] <= 0)
+
+    return "\n".join(line.text for line in lines if belongs(line))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from courtside.session import ship_package, table
 
 KEY_SETTING = "spark.courtside.pseudonymKey"
 FEISTEL_ROUNDS = 8
+SECRET_BLOCK = 512  # characters of a secret that are permuted at once; longer ones have several blocks
 
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
@@ -31,8 +32,8 @@ SECRET_NAME = r"(?i:passwo?r?d|pwd|token|secret|key)[\"']?\s{0,4}[=:]\s{0,4}"
 SECRET_START = re.compile(SECRET_NAME + r"[\"']?")
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
-    r"|(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?i:passwo?r?d|pwd)[\"']?\s{0,4}[=:]\s{0,4}[\w+/-]{6,512}"
-    rf"|{SECRET_NAME}(?:\"[^\s\"]{{6,512}}|'[^\s']{{6,512}}|(?=[\w+/-]{{0,512}}[0-9])(?=[\w+/-]{{0,512}}[A-Za-z])[\w+/-]{{8,512}}))"
+    r"|(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?i:passwo?r?d|pwd)[\"']?\s{0,4}[=:]\s{0,4}[\w+/-]{6,}"
+    rf"|{SECRET_NAME}(?:\"[^\s\"]{{6,}}|'[^\s']{{6,}}|(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])[\w+/-]{{8,}}))"
     r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))"
     r"|(?P<date>(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}(?=T[0-9]{2})|(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![\w/-])))"
@@ -172,7 +173,9 @@ class Pseudonyms:
         name = SECRET_START.match(text)
         kept = name.end() if name else 0
         kept += 4 if text[kept : kept + 4] in ("AKIA", "ASIA") else 0
-        return text[:kept] + self._characters(text[kept:], "secret")
+        blocks = range(kept, len(text), SECRET_BLOCK)
+        moved = [self._characters(text[at : at + SECRET_BLOCK], f"secret{number or ''}") for number, at in enumerate(blocks)]
+        return text[:kept] + "".join(moved)
 
     def iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
@@ -261,9 +264,11 @@ def with_pseudonyms(documents: DataFrame, key: str, count_name: str | None = Non
     password, token, secret or key (``token = "..."``). Numbers
     that fail their format's check are left alone, and so are null and empty
     texts. ``count_name`` adds a column with the number of values replaced;
-    ``back`` turns pseudonyms into the values they stand for.
+    (in place of a column of that name); ``back`` turns pseudonyms into the
+    values they stand for.
     """
     ship_package(documents.sparkSession)
+    documents = documents.drop(count_name) if count_name else documents
     schema = documents.withColumn(count_name, F.lit(0)).schema if count_name else documents.schema
     place = documents.columns.index("text")
 

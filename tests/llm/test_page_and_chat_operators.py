@@ -1,6 +1,7 @@
 """Pages, vectors, personal data and tool calls; all names and numbers are made up for the tests."""
 
 import json
+import time
 
 import numpy as np
 import pytest
@@ -78,6 +79,8 @@ def test_values_are_found_before_other_text(text, kept):
         ("api_key: ", "sk-12ab34cd56ef", "."),
         ("password=", "hunterhunter", " now"),
         ("Password: ", "hunterhunter", ""),
+        ('token = "', "9233a8ec" * 100 + "f7", '" the'),
+        ("password=", "hunter-" * 300 + "z", " now"),
     ],
 )
 def test_secrets_after_their_name_are_replaced(spark, start, secret, end):
@@ -159,6 +162,31 @@ def test_a_very_long_paragraph_leaves_the_others():
     assert told(main_text(f"<body>{''.join(parts)}</body>")) == list(range(20))
 
 
+PARAGRAPH = "<p>" + "A sentence of the article that goes on for a while. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page, first, last",
+    [
+        (f"<article><div><h1>Headline</h1></div><div>{PARAGRAPH * 3}</div><div><p>The end.</p></div></article>", "Headline", "The end."),
+        (f"<article><section><h1>Headline</h1></section><section>{PARAGRAPH * 3}</section><section><p>Brief.</p></section></article>", "Headline", "Brief."),
+        (f"<article><h1>Headline</h1>{PARAGRAPH * 3}<div><ul><li>One</li><li>Two</li></ul></div></article>", "Headline", "Two"),
+        (f"<div><div><h1>Headline</h1></div><div>{PARAGRAPH}</div><div>{PARAGRAPH}</div><div>Brief.</div></div>", "Headline", "Brief."),
+    ],
+)
+def test_short_parts_of_the_article_stay(page, first, last):
+    menu = "<div><a href=/>Home</a> <a href=/a>About us</a></div>"
+    lines = main_text(f"<html><body>{menu}{page}{menu}</body></html>").split("\n")
+    assert (lines[0], lines[-1]) == (first, last) and "Home About us" not in lines
+
+
+def test_pages_of_tags_without_counterpart_take_linear_time():
+    start = time.process_time()
+    assert main_text("<body><p>" + "<b>x</i>" * 40_000).startswith("xxx")
+    assert main_text("<body>" + '<div class="ad">' * 40_000 + "x") == "x"
+    assert time.process_time() - start < 3
+
+
 def test_longest_rule_decides_and_the_classifier_judges_the_rest(spark):
     urls = [f"http://{h}.example.{t}/{p}/{i}" for i in range(20) for h, t, p in (("A", "com", "de"), ("b", "com", "en"), ("c", "net", "es"), ("d", "org", "es"))]
     rows = list(enumerate([*urls, "https://www.example.com/en/1?x#y", "https://example.com", None, "no address"]))
