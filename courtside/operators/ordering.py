@@ -1,26 +1,20 @@
 """Global orders with a 1-based position, computed without a single-task window.
 
 A window with no partition key would pull every row into one task. Instead
-the rows are sorted with Spark's range-partitioned sort; each partition then
-learns how many rows precede it from a table with one row per partition, and
-positions are partition offset plus copies before the row within the
-partition, counted by one vectorised pass per partition. Copies of a row are
-collapsed before the sort and expanded after it, so a heavily repeated row
-cannot pin one sort task.
+the rows are sorted with Spark's range-partitioned sort, where each row gets its
+place within its partition. A table with one row per partition then tells how
+many rows precede it. Rows that tie are ordered by a number of their own, so
+that the copies of a heavily repeated row can be split between partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from courtside.operators import runs
-from courtside.session import ship_package, shared_dir
+from courtside.session import shared_dir
 
 PLAY_ORDERS = {
     "date_clock": lambda: [
@@ -33,38 +27,23 @@ PLAY_ORDERS = {
 }
 
 
-def _local_offsets(batches):
-    """Copies before each run within its partition; runs arrive in sorted order."""
-    carry = 0
-    for batch in batches:
-        copies = batch.column(runs.COPIES).to_numpy(zero_copy_only=False).astype(np.int64)
-        before = np.cumsum(copies) - copies + carry
-        carry += int(copies.sum())
-        yield batch.append_column("_local", pa.array(before, type=pa.int64()))
+# Spark's increasing ids hold the partition above the row's place within it.
+_PLACE_BITS = 33
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """df with ``name`` = 1, 2, 3, ... in ``order``; rows tied on it are numbered in any order."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    ship_package(spark)
-    cols = df.columns
-    # Copies tie on every key; rows of re-appended games are collapsed so a
-    # heavily repeated row cannot pin one sort task.
-    collapsed = runs.copy_counts(df, cols) if "game_id" in cols else runs.collapse_copies(df, cols)
-    tagged = collapsed.sort(*order).withColumn("_part", F.spark_partition_id())
-    schema = StructType(tagged.schema.fields + [StructField("_local", LongType())])
-    local = tagged.mapInArrow(_local_offsets, schema)
-    # Pin the sorted layout so that partition ids and offsets agree.
-    pinned = local.checkpoint(eager=True)
+    shared_dir(df.sparkSession)
+    ids = F.monotonically_increasing_id()
+    placed = df.withColumn("_tie", ids).sort(*order, "_tie").drop("_tie").withColumn("_id", ids)
+    # Written once, so that the places and the offsets below agree.
+    placed = placed.checkpoint(eager=True).withColumn("_part", F.shiftright("_id", _PLACE_BITS))
+    sizes = placed.groupBy("_part").count()
+    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
     # One row per partition, so the broadcast is bounded by the partition count.
-    sizes = pinned.groupBy("_part").agg(F.sum(runs.COPIES).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    placed = pinned.join(F.broadcast(offsets), "_part")
-    out = placed.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col(runs.COPIES) - 1)))
-    position = (F.col("_before") + F.col("_local") + F.col("_i") + 1).cast("long")
-    return out.select(*cols, position.alias(name))
+    within = F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_before") + within + 1).alias(name))
 
 
 def order_plays(plays: DataFrame, by: str = "date_clock") -> DataFrame:

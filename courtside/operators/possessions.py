@@ -19,8 +19,9 @@ the pipeline has one exchange and no Python evaluation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,12 +80,13 @@ class Stages:
     sequenced: DataFrame  # every class row, with seq and both score repairs and deltas
     kept: DataFrame  # live class rows
     units: DataFrame  # kept rows as units by scoring side, owner resolved and numbered
+    copies: int | None  # how many rows of repeated games these are, if they were told apart before
 
 
-def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> Stages:
+def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS, copies: int | None = None) -> Stages:
     ld = T.lowered("description")
     base = plays.select(*CORE_COLUMNS).withColumn("play_length", _opening_length(game_seconds))
-    classes = runs.class_rows(base, CORE_COLUMNS, head=HEAD_COPIES).withColumn(
+    classes = runs.class_rows(base, CORE_COLUMNS, head=HEAD_COPIES, copies=copies).withColumn(
         "_total", F.col("home_score") + F.col("away_score")
     )
 
@@ -132,7 +134,7 @@ def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> St
     kept = sequenced.filter(F.coalesce(live, F.lit(False)) | F.coalesce(unscored, F.lit(False)))
 
     units = _resolve(kept, w, game_seconds)
-    return Stages(sequenced=sequenced, kept=kept, units=units)
+    return Stages(sequenced=sequenced, kept=kept, units=units, copies=copies)
 
 
 def _opening_length(game_seconds: int) -> Column:
@@ -514,31 +516,45 @@ def running_scores(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) ->
 # Per-play views of the pipeline's steps ------------------------------------
 
 
-def _per_copy(df: DataFrame) -> DataFrame:
+def _play_view(view: Callable[[Stages], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A function of plays from one of the pipeline's stages.
+
+    Repeated games go through the stages apart from the others, so that their
+    copies can be spread over tasks in the end.
+    """
+
+    @wraps(view)
+    def over_plays(plays: DataFrame) -> DataFrame:
+        return runs.by_repetition(plays, lambda part, copies: view(build_stages(part, copies=copies)))
+
+    return over_plays
+
+
+def _per_copy(df: DataFrame, copies: int) -> DataFrame:
     """Expand class rows to one row per copy, numbering seq per copy."""
-    out = runs.expand_copies(df)
+    out = runs.expand_copies(df, copies=copies)
     return out.withColumn("seq", (F.col("seq") + F.col("_i")).cast("int"))
 
 
-def sequence_plays(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
-    return _per_copy(st.sequenced).select(
+@_play_view
+def sequence_plays(st: Stages) -> DataFrame:
+    return _per_copy(st.sequenced, st.copies).select(
         "game_id", "seq", "play_id", "half", "secs_remaining", "home_score", "away_score", "description", "action_team"
     )
 
 
-def repair_period_end_scores(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
+@_play_view
+def repair_period_end_scores(st: Stages) -> DataFrame:
     home = F.when(F.col("_end_row"), F.col("_prev_home_raw")).otherwise(F.col("home_score"))
     away = F.when(F.col("_end_row"), F.col("_prev_away_raw")).otherwise(F.col("away_score"))
-    return _per_copy(st.sequenced).select(
+    return _per_copy(st.sequenced, st.copies).select(
         "game_id", "seq", "description", home.alias("home_score"), away.alias("away_score")
     )
 
 
-def repair_opening_score(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
-    return _per_copy(st.sequenced).select(
+@_play_view
+def repair_opening_score(st: Stages) -> DataFrame:
+    return _per_copy(st.sequenced, st.copies).select(
         "game_id",
         "seq",
         "action_team",
@@ -548,9 +564,9 @@ def repair_opening_score(plays: DataFrame) -> DataFrame:
     )
 
 
-def score_deltas(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
-    return _per_copy(st.sequenced).select(
+@_play_view
+def score_deltas(st: Stages) -> DataFrame:
+    return _per_copy(st.sequenced, st.copies).select(
         "game_id",
         "seq",
         F.col("_rep_home").alias("home_score"),
@@ -560,9 +576,9 @@ def score_deltas(plays: DataFrame) -> DataFrame:
     )
 
 
-def keep_live_plays(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
-    return _per_copy(st.kept).select(
+@_play_view
+def keep_live_plays(st: Stages) -> DataFrame:
+    return _per_copy(st.kept, st.copies).select(
         "game_id",
         "seq",
         "secs_remaining",
@@ -573,18 +589,14 @@ def keep_live_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def _split_rows(plays: DataFrame) -> DataFrame:
-    return _per_copy(build_stages(plays).units)
-
-
-def scoring_plays(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
+@_play_view
+def scoring_plays(st: Stages) -> DataFrame:
     hp, ap = F.col("home_points_play"), F.col("away_points_play")
     sides = F.array(
         F.when(F.coalesce(hp != 0, F.lit(False)), F.struct(F.lit("home").alias("side"), hp.alias("h"), F.lit(0).alias("a"))),
         F.when(F.coalesce(ap != 0, F.lit(False)), F.struct(F.lit("away").alias("side"), F.lit(0).alias("h"), ap.alias("a"))),
     )
-    rows = _per_copy(st.kept).select("game_id", "seq", F.explode(F.filter(sides, lambda s: s.isNotNull())).alias("s"))
+    rows = _per_copy(st.kept, st.copies).select("game_id", "seq", F.explode(F.filter(sides, lambda s: s.isNotNull())).alias("s"))
     return rows.select(
         "game_id",
         "seq",
@@ -594,17 +606,18 @@ def scoring_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def non_scoring_plays(plays: DataFrame) -> DataFrame:
-    st = build_stages(plays)
+@_play_view
+def non_scoring_plays(st: Stages) -> DataFrame:
     hp, ap = F.col("home_points_play"), F.col("away_points_play")
     quiet = ~F.coalesce(hp != 0, F.lit(False)) & ~F.coalesce(ap != 0, F.lit(False))
-    return _per_copy(st.kept.filter(quiet)).select(
+    return _per_copy(st.kept.filter(quiet), st.copies).select(
         "game_id", "seq", F.lit(0).alias("home_points_play"), F.lit(0).alias("away_points_play")
     )
 
 
-def split_scoring(plays: DataFrame) -> DataFrame:
-    return _split_rows(plays).select(
+@_play_view
+def split_scoring(st: Stages) -> DataFrame:
+    return _per_copy(st.units, st.copies).select(
         "game_id",
         "seq",
         F.col("home_points_play").cast("int").alias("home_points_play"),
@@ -613,9 +626,8 @@ def split_scoring(plays: DataFrame) -> DataFrame:
     )
 
 
-def _unit_rows(plays: DataFrame) -> DataFrame:
-    units = build_stages(plays).units
-    out = runs.expand_copies(units)
+def _unit_rows(st: Stages) -> DataFrame:
+    out = runs.expand_copies(st.units, copies=st.copies)
     return out.select(
         "*",
         (F.col("seq") + F.col("_i")).cast("int").alias("_seq_copy"),
@@ -623,8 +635,9 @@ def _unit_rows(plays: DataFrame) -> DataFrame:
     )
 
 
-def resolve_owner(plays: DataFrame) -> DataFrame:
-    return _unit_rows(plays).select(
+@_play_view
+def resolve_owner(st: Stages) -> DataFrame:
+    return _unit_rows(st).select(
         "game_id",
         F.col("_seq_copy").alias("seq"),
         F.col("home_points_play").cast("int").alias("home_points_play"),
@@ -634,8 +647,9 @@ def resolve_owner(plays: DataFrame) -> DataFrame:
     )
 
 
-def label_sides(plays: DataFrame) -> DataFrame:
-    return _unit_rows(plays).select(
+@_play_view
+def label_sides(st: Stages) -> DataFrame:
+    return _unit_rows(st).select(
         "game_id",
         F.col("_seq_copy").alias("seq"),
         F.col("home_points_play").cast("int").alias("home_points_play"),
@@ -646,8 +660,9 @@ def label_sides(plays: DataFrame) -> DataFrame:
     )
 
 
-def number_possessions(plays: DataFrame) -> DataFrame:
-    return _unit_rows(plays).select(
+@_play_view
+def number_possessions(st: Stages) -> DataFrame:
+    return _unit_rows(st).select(
         "game_id",
         F.col("_seq_copy").alias("seq"),
         F.col("home_points_play").cast("int").alias("home_points_play"),
@@ -658,8 +673,9 @@ def number_possessions(plays: DataFrame) -> DataFrame:
     )
 
 
-def starting_clock(plays: DataFrame) -> DataFrame:
-    return _unit_rows(plays).select(
+@_play_view
+def starting_clock(st: Stages) -> DataFrame:
+    return _unit_rows(st).select(
         "game_id",
         F.col("_seq_copy").alias("seq"),
         F.col("home_points_play").cast("int").alias("home_points_play"),

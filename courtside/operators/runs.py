@@ -21,6 +21,10 @@ per game: its distinct plays times a small constant.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +61,24 @@ def expand_classes(df: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:
     return df.select("*", F.inline(classes)).drop(COPIES)
 
 
-def expand_copies(df: DataFrame, weight: str = WEIGHT, *, index: str = "_i") -> DataFrame:
-    """One row per copy a class row stands for, with ``index`` from 0."""
-    return df.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), F.col(weight).cast("long") - 1)))
+# The copies of a repeated game are expanded in chunks, dealt to as many tasks as their number needs.
+CHUNK_COPIES = 1_000
+COPIES_A_TASK = 250_000
+
+
+def expand_copies(df: DataFrame, weight: str = WEIGHT, *, copies: int = 0, index: str = "_i") -> DataFrame:
+    """One row per copy a class row stands for, with ``index`` from 0.
+
+    ``copies``, if known to be many, is how many rows this makes about. The
+    task that holds the game then hands on chunks, and others expand them.
+    """
+    last = F.col(weight).cast("long") - 1
+    if not copies:
+        return df.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(CHUNK_COPIES).cast("long"))))
+    dealt = chunks.repartition(math.ceil(copies / COPIES_A_TASK))
+    own = F.sequence(F.col("_chunk"), F.least(last, F.col("_chunk") + (CHUNK_COPIES - 1)))
+    return dealt.withColumn(index, F.explode(own)).drop("_chunk")
 
 
 # A real game has a few hundred plays, a few versions at most; a game past
@@ -71,60 +90,53 @@ HOT_GAME_ROWS = 20_000
 MAX_HOT_GAMES = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> list | None:
-    """Values of ``key`` with more than ``min_rows`` rows, or None when there are too many.
+def split_repeated(df: DataFrame, key: str = "game_id") -> list[tuple[DataFrame, int]]:
+    """The rows of ordinary games with 0, and those of games with more than HOT_GAME_ROWS rows with their number.
 
     One aggregate over the key column alone, combined map-side; at most
-    MAX_HOT_GAMES + 1 values reach the driver.
+    MAX_HOT_GAMES + 1 values reach the driver. Beyond that, all games count as
+    repeated, as they do if HOT_GAME_ROWS is 0.
     """
-    big = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > min_rows)
-    found = [r[0] for r in big.select(key).limit(MAX_HOT_GAMES + 1).collect()]
-    return None if len(found) > MAX_HOT_GAMES else found
-
-
-def _split_hot(df: DataFrame, key: str, hot_rows: int | None):
-    """(plain rows, rows to collapse); hot_rows <= 0 collapses everything."""
-    limit = HOT_GAME_ROWS if hot_rows is None else hot_rows
-    if limit <= 0:
-        return None, df
-    hot = hot_keys(df, key, limit)
-    if hot is None:
-        return None, df
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > HOT_GAME_ROWS).limit(MAX_HOT_GAMES + 1).collect() if HOT_GAME_ROWS > 0 else None
+    if hot is None or len(hot) > MAX_HOT_GAMES:
+        return [(df, max(df.count(), 1))]
     if not hot:
-        return df, None
-    is_hot = F.col(key).isin(hot)
-    return df.filter(~F.coalesce(is_hot, F.lit(False))), df.filter(is_hot)
+        return [(df, 0)]
+    is_hot = F.coalesce(F.col(key).isin([r[key] for r in hot]), F.lit(False))
+    return [(df.filter(~is_hot), 0), (df.filter(is_hot), sum(r["_n"] for r in hot))]
 
 
-def copy_counts(df: DataFrame, columns: list[str], key: str = "game_id", hot_rows: int | None = None) -> DataFrame:
-    """Rows with ``_copies``: runs with their count for hot games, 1 for every other row.
+def by_repetition(df: DataFrame, view: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """``view`` over ordinary games and over repeated ones, each called with the number of repeated rows."""
+    return reduce(DataFrame.unionByName, [view(part, copies) for part, copies in split_repeated(df)])
 
-    Only rows of hot games pay for the collapse and its exchange; every
-    other game keeps its rows as they are, one copy each.
+
+def copy_counts(df: DataFrame, columns: list[str], copies: int | None = None) -> DataFrame:
+    """Rows with ``_copies``: runs with their count for repeated games, 1 for every other row.
+
+    Only rows of repeated games pay for the collapse and its exchange; every
+    other game keeps its rows as they are. ``copies`` is the number of repeated
+    rows where ``df`` has been split already.
     """
-    plain, hot = _split_hot(df.select(*columns), key, hot_rows)
-    parts = []
-    if plain is not None:
-        parts.append(plain.withColumn(COPIES, F.lit(1).cast("long")))
-    if hot is not None:
-        parts.append(collapse_copies(hot, columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def class_rows(
-    df: DataFrame, columns: list[str], key: str = "game_id", head: int = 0, tail: int = 0, hot_rows: int | None = None
-) -> DataFrame:
-    """Class rows (see module docstring) for hot games; every other row is its own class."""
-    plain, hot = _split_hot(df.select(*columns), key, hot_rows)
-    parts = []
-    if plain is not None:
-        parts.append(plain.withColumn(OFFSET, F.lit(0).cast("long")).withColumn(WEIGHT, F.lit(1).cast("long")))
-    if hot is not None:
-        parts.append(expand_classes(collapse_copies(hot, columns), head=head, tail=tail))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def counted(part: DataFrame, repeated: int) -> DataFrame:
+        return collapse_copies(part, columns) if repeated else part.withColumn(COPIES, F.lit(1).cast("long"))
+
+    df = df.select(*columns)
+    return by_repetition(df, counted) if copies is None else counted(df, copies)
+
+
+def class_rows(df: DataFrame, columns: list[str], head: int = 0, tail: int = 0, copies: int | None = None) -> DataFrame:
+    """Class rows (see module docstring) for repeated games; every other row is its own class.
+
+    ``copies`` is the number of repeated rows where ``df`` has been split already.
+    """
+
+    def classed(part: DataFrame, repeated: int) -> DataFrame:
+        if repeated:
+            return expand_classes(collapse_copies(part, columns), head=head, tail=tail)
+        return part.withColumn(OFFSET, F.lit(0).cast("long")).withColumn(WEIGHT, F.lit(1).cast("long"))
+
+    df = df.select(*columns)
+    return by_repetition(df, classed) if copies is None else classed(df, copies)

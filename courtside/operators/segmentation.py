@@ -9,7 +9,7 @@ per-game windows run over a bounded number of class rows per game.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,12 +38,12 @@ def _clock_order() -> list[F.Column]:
     ]
 
 
-def _clock_classes(details: DataFrame, game_seconds: int) -> DataFrame:
+def _clock_classes(plays: DataFrame, game_seconds: int, copies: int) -> DataFrame:
     """Class rows of the remaining plays with play_id2 (first copy), start time and length."""
-    remaining = drop_secondary_events(details).select(*CLOCK_COLUMNS)
+    remaining = drop_secondary_events(PL.play_details(plays)).select(*CLOCK_COLUMNS)
     # The first copy is special (the opening tip); the look-ahead of the end
     # marks reaches two rows, so the last two copies are explicit.
-    classes = runs.class_rows(remaining, CLOCK_COLUMNS, head=1, tail=2)
+    classes = runs.class_rows(remaining, CLOCK_COLUMNS, head=1, tail=2, copies=copies)
     w = Window.partitionBy("game_id").orderBy(*_clock_order())
     end = F.sum(runs.WEIGHT).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seq = classes.withColumn("play_id2", end - F.col(runs.WEIGHT) + 1)
@@ -58,9 +58,18 @@ def _clock_classes(details: DataFrame, game_seconds: int) -> DataFrame:
     return timed
 
 
-def _per_copy(df: DataFrame) -> DataFrame:
-    out = runs.expand_copies(df)
-    return out.withColumn("play_id2", (F.col("play_id2") + F.col("_i")).cast("int"))
+def _clock_view(plays: DataFrame, game_seconds: int, columns: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` over the class rows of every game, one row per copy, with play_id2 counted per copy."""
+
+    def view(part: DataFrame, copies: int) -> DataFrame:
+        out = runs.expand_copies(step(_clock_classes(part, game_seconds, copies)), copies=copies)
+        return out.withColumn("play_id2", (F.col("play_id2") + F.col("_i")).cast("int")).select(*columns)
+
+    return runs.by_repetition(plays, view)
+
+
+def _timed(classes: DataFrame) -> DataFrame:
+    return classes.filter(F.col("play_length_2") > 0)
 
 
 SEQ_OUT = ["game_id", "play_id", "play_id2", "secs_remaining", "play_length", "action_team", "description"]
@@ -69,16 +78,15 @@ ENDS_OUT = CLOCK_OUT + ["next_possession_team", "end_of_possession", "possession
 
 
 def sequence_by_clock(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
-    return _per_copy(_clock_classes(PL.play_details(plays), game_seconds)).select(*SEQ_OUT)
+    return _clock_view(plays, game_seconds, SEQ_OUT, lambda classes: classes)
 
 
 def play_clock(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
-    return _per_copy(_clock_classes(PL.play_details(plays), game_seconds)).select(*CLOCK_OUT)
+    return _clock_view(plays, game_seconds, CLOCK_OUT, lambda classes: classes)
 
 
 def keep_timed_plays(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
-    timed = _clock_classes(PL.play_details(plays), game_seconds).filter(F.col("play_length_2") > 0)
-    return _per_copy(timed).select(*CLOCK_OUT)
+    return _clock_view(plays, game_seconds, CLOCK_OUT, _timed)
 
 
 def _mark_ends(timed: DataFrame, team_col: str) -> DataFrame:
@@ -102,8 +110,7 @@ def clock_possessions(
     """Timed, non-secondary plays by clock, with the end of each team run marked."""
     if team_col not in CLOCK_OUT:
         raise ValueError(f"team_col must be one of {CLOCK_OUT}, got {team_col!r}")
-    timed = _clock_classes(PL.play_details(plays), game_seconds).filter(F.col("play_length_2") > 0)
-    return _per_copy(_mark_ends(timed, team_col)).select(*ENDS_OUT)
+    return _clock_view(plays, game_seconds, ENDS_OUT, lambda classes: _mark_ends(_timed(classes), team_col))
 
 
 mark_possession_ends = clock_possessions
@@ -112,9 +119,9 @@ mark_possession_ends = clock_possessions
 FEED_COLUMNS = ["game_id", "play_id", "secs_remaining", "description", "possession_before", "possession_after"]
 
 
-def _feed_numbered(plays: DataFrame) -> DataFrame:
+def _feed_numbered(plays: DataFrame, copies: int) -> DataFrame:
     """Runs of feed rows with possession_change and the id of each run's last copy."""
-    collapsed = runs.copy_counts(plays, FEED_COLUMNS)
+    collapsed = runs.copy_counts(plays, FEED_COLUMNS, copies)
     before, after = F.col("possession_before"), F.col("possession_after")
     change = F.when(before.isNotNull() & after.isNotNull() & (before == after), F.lit(0)).otherwise(F.lit(1))
     w = (
@@ -132,45 +139,46 @@ def _feed_numbered(plays: DataFrame) -> DataFrame:
     return flagged.withColumn("_id_end", F.sum(F.col("possession_change") * F.col(runs.COPIES)).over(w))
 
 
-def _feed_per_copy(numbered: DataFrame) -> DataFrame:
-    out = runs.expand_copies(numbered, runs.COPIES)
+def _feed_per_copy(numbered: DataFrame, copies: int) -> DataFrame:
+    out = runs.expand_copies(numbered, runs.COPIES, copies=copies)
     pid = F.col("_id_end") - (F.col(runs.COPIES) - 1 - F.col("_i")) * F.col("possession_change")
     return out.withColumn("possession_id", pid.cast("long"))
 
 
 def number_feed_possessions(plays: DataFrame) -> DataFrame:
     """Possession ids from the feed's own labels, from 0, in feed order."""
-    return _feed_per_copy(_feed_numbered(plays)).select(
-        "game_id",
-        "play_id",
-        "secs_remaining",
-        "description",
-        "possession_before",
-        "possession_after",
-        F.col("possession_change").cast("int").alias("possession_change"),
-        "possession_id",
-    )
+
+    def view(part: DataFrame, copies: int) -> DataFrame:
+        return _feed_per_copy(_feed_numbered(part, copies), copies).select(
+            *FEED_COLUMNS, F.col("possession_change").cast("int").alias("possession_change"), "possession_id"
+        )
+
+    return runs.by_repetition(plays, view)
 
 
 def annotate_rebounds(plays: DataFrame) -> DataFrame:
     """Rebound flags, rebounder names and feed possession ids for every play."""
     ld = T.lowered()
-    numbered = _feed_numbered(plays).select(
-        "*",
-        T.flag(ld, [rules.OFFENSIVE_REBOUND]).alias("offensive_rebound"),
-        T.flag(ld, [rules.DEFENSIVE_REBOUND]).alias("defensive_rebound"),
-    )
-    named = numbered.select("*", *PL.rebounder_columns())
-    return _feed_per_copy(named).select(
-        "game_id",
-        "play_id",
-        "description",
-        "offensive_rebound",
-        "defensive_rebound",
-        "offensive_rebound_player",
-        "defensive_rebound_player",
-        "possession_before",
-        "possession_after",
-        F.col("possession_change").cast("int").alias("possession_change"),
-        "possession_id",
-    )
+
+    def view(part: DataFrame, copies: int) -> DataFrame:
+        numbered = _feed_numbered(part, copies).select(
+            "*",
+            T.flag(ld, [rules.OFFENSIVE_REBOUND]).alias("offensive_rebound"),
+            T.flag(ld, [rules.DEFENSIVE_REBOUND]).alias("defensive_rebound"),
+        )
+        named = numbered.select("*", *PL.rebounder_columns())
+        return _feed_per_copy(named, copies).select(
+            "game_id",
+            "play_id",
+            "description",
+            "offensive_rebound",
+            "defensive_rebound",
+            "offensive_rebound_player",
+            "defensive_rebound_player",
+            "possession_before",
+            "possession_after",
+            F.col("possession_change").cast("int").alias("possession_change"),
+            "possession_id",
+        )
+
+    return runs.by_repetition(plays, view)

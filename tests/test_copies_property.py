@@ -205,3 +205,20 @@ def test_kept_games_reproduce_home_score(spark):
         F.max("home_score").alias("actual"),
     )
     assert check.filter(F.col("calc") != F.col("actual")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "view", [PO.sequence_plays, PO.split_scoring, PO.number_possessions, SG.play_clock, SG.clock_possessions, SG.number_feed_possessions]
+)
+def test_copies_of_one_game_come_from_several_tasks(spark, monkeypatch, view):
+    rows = [r for r in random_games(77, games=2)]
+    often = spark.createDataFrame(rows, PLAY_SCHEMA).withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("_i")
+    game = often.agg(F.min("game_id")).first()[0]
+    plays = often.filter(F.col("game_id") == game)
+    plain = view(plays).groupBy(*[c for c in view(plays).columns]).count().collect()
+    monkeypatch.setattr(runs, "HOT_GAME_ROWS", 1000)
+    monkeypatch.setattr(runs, "COPIES_A_TASK", 10_000)
+    spread = view(plays)
+    sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 3 and max(sizes) < 0.7 * sum(sizes)
+    assert_same_bag(spread.groupBy(*spread.columns).count().collect(), plain)
