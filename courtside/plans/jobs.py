@@ -390,8 +390,9 @@ def quarantine_game_files(spark, data_dir):
     return GF.quarantine_game_files(landed_of(spark, data_dir))
 
 
-def read_game_files(spark, data_dir):
-    return GF.read_game_files(landed_of(spark, data_dir))
+def read_game_files(spark, data_dir, unusable_path=None):
+    """Every play of the usable files; the others are reported at ``unusable_path``, by default in the shared folder."""
+    return GF.read_game_files(landed_of(spark, data_dir), unusable_path or work_dir(spark, "unusable-files"))
 
 
 def combine_games(spark, data_dir):

@@ -112,8 +112,6 @@ def _load_newest(files: DataFrame, target: str, mode: str = "replace", quarantin
     All files are opened once to learn their status, which is kept as a small
     table, and the chosen ones once more for their rows.
     """
-    if mode not in ("replace", "append"):
-        raise ValueError(f"mode must be 'replace' or 'append', got {mode!r}")
     work = WorkTables(files.sparkSession, "load")
     status = work.save(GF.file_status(files))
     if quarantine_path:
@@ -121,15 +119,23 @@ def _load_newest(files: DataFrame, target: str, mode: str = "replace", quarantin
         unusable.write.mode("overwrite").parquet(quarantine_path)
     chosen = work.save(GF.newest_usable(status))
     rows = work.save(GF.chosen_game_rows(files, chosen).select(*PLAY_COLUMNS))
+    _load_rows(rows, chosen, target, mode)
+    work.drop(status, rows)
+    return chosen
+
+
+def _load_rows(rows: DataFrame, chosen: DataFrame, target: str, mode: str = "replace") -> None:
+    """Add the rows to the play table, in ``replace`` mode in place of those of the chosen games."""
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', got {mode!r}")
     if mode == "append":
         TB.append_plays(rows, target)
     else:
         TB.replace_games(rows, target, chosen.select("game_id"), PLAY_COLUMNS)
-    work.drop(status, rows)
-    return chosen
 
 
 REPEATED_PLAYS = "repeated_plays.csv"
+STATUS_FOLDER = "status"
 
 
 def compact_play_table(spark: SparkSession, target: str, worklist_dir: str) -> DataFrame:
@@ -159,31 +165,33 @@ def daily_refresh(
     """One day's refresh: plan the worklist, stage the listed games' files, load them.
 
     The worklist is planned from the play table before the load and written
-    as a CSV; the newest usable landed file of each listed game is written to
-    ``game_file_dir`` with a status row per game; those games' rows in the
-    play table are then replaced. A failed step raises.
+    as a CSV. The newest usable landed file of each listed game is copied to
+    ``game_file_dir`` as one clean file per game; its folder ``status`` gets a row
+    per such game with game_id, path, rows and error. Then those games' rows in
+    the play table are replaced. A file without plays leaves its game without
+    rows, and one whose rows name another game adds them there; both are to be
+    seen in the status rows and keep no other game from loading. A failed step
+    raises before anything is loaded.
     """
     spark = files.sparkSession
     plays = TB.read_play_table(spark, target)
-    work = plan_backfill(schedule, plays, start, as_of)
-    path = TB.write_worklist(work, worklist_dir, as_of=as_of)
-    listed = TB.read_worklist(spark, path)
-    named = files.withColumn("_gid", GF._named_game_id())
-    ids = listed.filter(F.col("game_id").isNotNull()).distinct()
-    feed = named.join(ids.withColumnRenamed("game_id", "_gid"), "_gid", "left_semi").drop("_gid")
-    chosen = WorkTables(spark, "refresh").save(GF.latest_game_files(feed))
-    fetched = GF.chosen_game_rows(feed, chosen).select(*PLAY_COLUMNS)
-    status = GF.write_game_files(fetched, game_file_dir)
-    failed = status.filter(F.col("error").isNotNull()).limit(1).collect()
+    path = TB.write_worklist(plan_backfill(schedule, plays, start, as_of), worklist_dir, as_of=as_of)
+    listed = TB.read_worklist(spark, path).filter(F.col("game_id").isNotNull()).distinct()
+    feed = files.withColumn("_gid", GF._named_game_id()).join(listed.withColumnRenamed("game_id", "_gid"), "_gid", "left_semi").drop("_gid")
+    work = WorkTables(spark, "refresh")
+    chosen = work.save(GF.latest_game_files(feed))
+    named = chosen.select("path", F.col("game_id").alias("named_id"))
+    rows = work.save(GF.chosen_game_rows(feed, chosen).join(named, "path").select(*PLAY_COLUMNS, "named_id"))
+    written = GF.write_game_files(rows, game_file_dir, named_by="named_id")
+    status = chosen.select("game_id", "path").join(written, "game_id", "left")
+    status = status.withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+    status.write.mode("overwrite").parquet(f"{game_file_dir.rstrip('/')}/{STATUS_FOLDER}")
+    failed = written.filter(F.col("error").isNotNull()).first()
     if failed:
-        raise RuntimeError(f"writing game file for game {failed[0]['game_id']} failed: {failed[0]['error']}")
-    lost = chosen.join(status, "game_id", "left_anti").select("path").first()
-    if lost:
-        raise RuntimeError(f"no play of the chosen file {lost['path']} was written")
-    written = status.select(F.col("game_id").alias("_gid"))
-    staged = GF.scan_landing(spark, game_file_dir).withColumn("_gid", GF._named_game_id())
-    staged = staged.join(written, "_gid", "left_semi").drop("_gid")
-    return load_games(staged, target, mode="replace")
+        raise RuntimeError(f"writing game file for game {failed['game_id']} failed: {failed['error']}")
+    _load_rows(rows.select(*PLAY_COLUMNS), chosen, target)
+    work.drop(chosen, rows)
+    return TB.read_play_table(spark, target)
 
 
 def refresh_possession_table(files: DataFrame, plays_target: str, store: str) -> DataFrame:

@@ -248,3 +248,36 @@ def test_unusable_delivery_leaves_the_stored_game(spark):
 def test_cluster_needs_a_shared_folder():
     assert is_local_master("local[4]") and is_local_master("local")
     assert not is_local_master("local-cluster[2,1,1024]") and not is_local_master("spark://host:7077")
+
+
+def test_daily_refresh_loads_what_it_can(spark):
+    landing, target, lists, staged = (tempfile.mkdtemp(prefix=f"{name}-") for name in ("landing", "plays", "worklists", "staged"))
+    as_play_rows = lambda table: spark.createDataFrame(GF.conform_table(table, GF._target_fields(False)).to_pandas().astype(object), TB.PLAY_SCHEMA)
+    whole, part = game_table(1), game_table(2, n=8)
+    stored = as_play_rows(whole).unionByName(as_play_rows(part.slice(0, 4))).unionByName(as_play_rows(game_table(7).slice(0, 3)))
+    TB.append_plays(stored, target)
+    feather.write_feather(game_table(1, n=20), os.path.join(landing, "pbp_1.arrow"))  # complete already, so not on the worklist
+    feather.write_feather(part, os.path.join(landing, "pbp_2.arrow"))
+    feather.write_feather(game_table(7).slice(0, 0), os.path.join(landing, "pbp_7.arrow"))  # no plays
+    feather.write_feather(game_table(80), os.path.join(landing, "pbp_8.arrow"))  # another game's plays
+    listed = spark.createDataFrame([(g, dt.date(2024, 1, 6)) for g in (1, 2, 7, 8, 9)], "game_id long, date date")
+    files = GF.scan_landing(spark, landing)
+    loaded = RF.daily_refresh(listed, files, target, "2024-01-07", worklist_dir=lists, game_file_dir=staged)
+    sizes = {r.game_id: r["count"] for r in loaded.groupBy("game_id").count().collect()}
+    assert sizes == {1: 6, 2: 8, 80: 6}
+    worklist = TB.read_worklist(spark, f"{lists}/game_ids_2024-01-06.csv").collect()
+    assert sorted(r.game_id for r in worklist) == [2, 7, 8, 9]
+    status = {r.game_id: (r.rows, r.error) for r in spark.read.parquet(f"{staged}/{RF.STATUS_FOLDER}").collect()}
+    assert status == {2: (8, None), 7: (0, None), 8: (6, None)}
+    assert feather.read_table(f"{staged}/pbp_8.arrow").column("game_id").unique().to_pylist() == [80]
+
+
+def test_unusable_files_are_reported(spark, landing):
+    report = tempfile.mkdtemp(prefix="unusable-")
+    assert GF.read_game_files(GF.scan_landing(spark, landing), report).count() > 0
+    assert {r.path.rsplit("/", 1)[1]: r.reason for r in spark.read.parquet(report).collect()} == {
+        "fetch_log_1.txt": "not_game_file",
+        "pbp_6.arrow": "unreadable",
+    }
+    empty = GF.empty_files(spark, landing).collect()
+    assert [(r.path.rsplit("/", 1)[1], r.length, r.reason) for r in empty] == [("pbp_5.arrow", 0, "empty")]
