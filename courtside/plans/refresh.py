@@ -202,8 +202,7 @@ def refresh_possession_table(files: DataFrame, plays_target: str, store: str) ->
     """
     spark = files.sparkSession
     touched = _load_newest(files, plays_target).select("game_id")
-    plays = TB.read_play_table(spark, plays_target)
-    fresh = PO.possessions(select_games(plays, touched))
+    fresh = PO.possessions(TB.read_games(spark, plays_target, touched))
     TB.replace_games(fresh, store, touched, POSSESSION_COLUMNS)
     return TB.read_possession_store(spark, store)
 

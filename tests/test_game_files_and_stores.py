@@ -281,3 +281,24 @@ def test_unusable_files_are_reported(spark, landing):
     }
     empty = GF.empty_files(spark, landing).collect()
     assert [(r.path.rsplit("/", 1)[1], r.length, r.reason) for r in empty] == [("pbp_5.arrow", 0, "empty")]
+
+
+def test_only_dates_of_the_games_are_read(spark):
+    target = tempfile.mkdtemp(prefix="plays-")
+    plays = [pa.concat_tables([game_table(g, date=f"2024-01-0{day}")]) for day in range(1, 6) for g in (day, 10 + day)]
+    rows = spark.createDataFrame(pa.concat_tables([GF.conform_table(t, GF._target_fields(False)) for t in plays]))
+    TB.append_plays(rows, target)
+    wanted = spark.createDataFrame([(2,), (14,), (99,)], "game_id long")
+    found = TB.read_games(spark, target, wanted)
+    assert_same_bag(found.collect(), rows.filter("game_id in (2, 14)").collect())
+    scan = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    filters = scan[scan.index("PartitionFilters") : scan.index("PushedFilters")]
+    assert "2024-01-02" in filters and "2024-01-04" in filters and "2024-01-03" not in filters
+
+    # Rows that someone else appends, and files that are gone, are noticed.
+    rows.filter("game_id = 5").withColumn("date", F.lit(dt.date(2024, 2, 1))).write.mode("append").partitionBy("date").parquet(target)
+    assert {r.date.isoformat() for r in TB.stored_games(spark, target).filter("game_id = 5").collect()} == {"2024-01-05", "2024-02-01"}
+    TB.replace_games(rows.filter("game_id = 5"), target, rows.filter("game_id = 5").select("game_id"), PLAY_COLUMNS)
+    assert_same_bag(TB.read_play_table(spark, target).collect(), rows.collect())
+    index = TB.stored_games(spark, target)
+    assert {(r.date.isoformat(), r.game_id) for r in index.collect()} == {(r.date.isoformat(), r.game_id) for r in rows.collect()}

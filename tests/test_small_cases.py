@@ -158,3 +158,60 @@ def test_team_tempo_counts_overtime_and_the_last_listed_season(spark):
         ("2023-24", "A", 1, 1, 3, 45.0, 40 / 45, 300.0),
         ("2023-24", "H", 1, 2, 2, 45.0, 80 / 45, 100.0),
     ]
+
+
+def test_opening_length_follows_the_feeds_first_play(spark):
+    plays = plays_from_csv(spark, "game_id,play_id,secs_remaining,play_length\n1,1,2381,0\n1,2,2370,11\n1,1,,4\n1,3,2360,\n")
+    got = sorted(map(tuple, PL.repair_opening_length(plays).collect()), key=repr)
+    assert got == [(1, 1, 2381, 19), (1, 1, None, None), (1, 2, 2370, 11), (1, 3, 2360, None)]
+
+
+def test_event_flags(spark):
+    texts = {
+        "Al Orr made Three Point Jumper.": {"shot_attempt", "made_shot", "shot_3pt_flag"},
+        "AL ORR MADE FREE THROW.": {"shot_attempt", "made_shot", "free_throw_attempt", "made_free_throw"},
+        "Al Orr missed Free Throw.": {"shot_attempt", "free_throw_attempt"},
+        "Bo Steal.": {"steal"},
+        "Bo Turnover.": {"turnover"},
+        "Cy Block.": {"block"},
+        "Cy Defensive Rebound.": {"defensive_rebound"},
+        "Cy  Offensive Rebound. ": {"offensive_rebound"},
+        "End of Game": set(),
+        None: set(),
+    }
+    for row in PL.flag_events(one_col(spark, list(texts))).collect():
+        facts = row.asDict()
+        assert {name for name, value in facts.items() if name not in ("game_id", "play_id", "description") and value} == texts[row.description]
+
+
+def test_results_are_ordered_by_home_team_and_date(spark):
+    from courtside.operators import ordering as OR
+
+    day = lambda d: dt.date(2024, 1, d)
+    rows = [("B", "x", 1, day(1)), ("A", "x", 2, day(3)), ("A", "y", 4, day(2)), ("A", "x", 3, day(2)), (None, "x", 5, day(1))]
+    frame = spark.createDataFrame(rows, "home string, away string, game_id long, date date")
+    assert [r.game_id for r in sorted(OR.order_results(frame).collect(), key=lambda r: r.position)] == [3, 4, 2, 1, 5]
+
+
+def test_why_games_are_pending(spark):
+    plays = plays_from_csv(
+        spark,
+        """
+game_id,play_id,half,secs_remaining,action_team,description,home_score,away_score
+1,1,1,2390,home,A made Layup.,2,0
+1,2,2,0,,End of Game,2,0
+2,1,1,2390,home,A made Layup.,2,0
+3,1,1,2390,home,A made Layup.,2,0
+3,2,1,2380,,Official TV Timeout,7,0
+3,3,2,0,,End of Game,7,0
+""",
+    )
+    listed = spark.createDataFrame([(g, dt.date(2024, 1, 6)) for g in (1, 2, 3, 4, 4)], "game_id long, date date")
+    got = {r.game_id: r.reason for r in RF.backfill_reasons(listed, plays, as_of="2024-02-01").collect()}
+    assert got == {2: "incomplete", 3: "rejected", 4: "not_loaded"}
+
+
+def test_details_name_the_acting_and_shooting_team(spark):
+    plays = plays_from_csv(spark, "game_id,play_id,action_team,shot_team\n1,1,away,A\n1,2,home,\n1,3,,H\n")
+    got = {r.play_id: (r.action_team, r.shot_team) for r in PL.play_details(plays).collect()}
+    assert got == {1: ("A", "A"), 2: ("H", None), 3: ("H", "H")}
