@@ -131,7 +131,11 @@ def build_stages(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS, copie
     unscored = F.col("description").isNull() & (
         (F.col("home_points_play") + F.col("away_points_play")) > 0
     )
-    kept = sequenced.filter(F.coalesce(live, F.lit(False)) | F.coalesce(unscored, F.lit(False)))
+    is_kept = F.coalesce(live, F.lit(False)) | F.coalesce(unscored, F.lit(False))
+    # Home points on plays that are dropped, up to here; only explain_rejections reads them.
+    lost = F.when(~is_kept, F.coalesce("home_points_play", F.lit(0)) * F.col(runs.WEIGHT)).otherwise(F.lit(0))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = sequenced.withColumn("_lost_points", F.sum(lost).over(upto)).filter(is_kept)
 
     units = _resolve(kept, w, game_seconds)
     return Stages(sequenced=sequenced, kept=kept, units=units, copies=copies)
@@ -459,6 +463,43 @@ def game_flow(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataF
     )
 
 
+def explain_rejections(plays: DataFrame, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
+    """The plays at which the points of a rejected game's possessions part from its home score.
+
+    ``gap`` is the highest home score so far minus the points credited to the
+    home team's possessions. A row per play at which it changes tells the play
+    before it (``from_seq``), the change, and the home points on plays between
+    the two that the pipeline drops: where they equal the change, the dropped
+    plays are to blame. The last gap is what the game was rejected for.
+    """
+    keys = ["game_id", "date", "home", "away"]
+    game = Window.partitionBy(*keys)
+    # Ordered by seq alone, so both halves of a play on which both sides scored count at once.
+    so_far = game.orderBy("seq")
+    credit = F.when(F.col("poss_team") == F.col("home"), F.col("points") * F.col("_mult")).otherwise(F.lit(0))
+    gap = F.coalesce(F.max("_rep_home").over(so_far), F.lit(0)) - F.sum(credit).over(so_far)
+    rejected = F.coalesce(F.max("_rep_home").over(game) != F.sum(credit).over(game), F.lit(False))
+    told = build_stages(plays, game_seconds).units.select(
+        *keys, "seq", "play_id", "_part", "_lost_points", F.col(runs.WEIGHT).alias("copies"), gap.alias("gap"), rejected.alias("rejected")
+    )
+    told = told.filter(F.col("rejected") & (F.col("_part") == 0))
+    before = {
+        "from_seq": F.lag(F.col("seq") + F.col("copies") - 1, 1, 0).over(so_far),
+        "_gap": F.lag("gap", 1, 0).over(so_far),
+        "_lost": F.lag("_lost_points", 1, 0).over(so_far),
+    }
+    changed = told.select("*", *(c.alias(name) for name, c in before.items())).filter("gap != _gap")
+    return changed.select(
+        *keys,
+        F.col("seq").cast("int").alias("seq"),
+        "play_id",
+        F.col("from_seq").cast("int").alias("from_seq"),
+        F.col("gap").cast("long").alias("gap"),
+        (F.col("gap") - F.col("_gap")).cast("long").alias("change"),
+        (F.col("_lost_points") - F.col("_lost")).cast("long").alias("dropped_points"),
+    )
+
+
 def game_status(plays: DataFrame, validate: str = "home", game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
     """Per game with possessions: ``rejected`` by validation, and ``completed``.
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import distributions as DI
+from courtside.operators import forecasts as FO
 from courtside.operators import games as GM
+from courtside.operators import modelling as MO
 from courtside.operators import ordering as OR
 from courtside.operators import plays as PL
 from courtside.operators import possessions as PO
@@ -429,3 +431,29 @@ def game_flow(spark, data_dir):
 
 def rebound_rates(spark, data_dir):
     return GM.rebound_rates(possessions(spark, data_dir), plays_of(spark, data_dir))
+
+
+def explain_rejections(spark, data_dir):
+    """Where the possession points of rejected games part from their home scores."""
+    return PO.explain_rejections(plays_of(spark, data_dir))
+
+
+def load_changes(spark, data_dir):
+    """What loading the newest landed files would change in the play table."""
+    return RF.load_changes(landed_of(spark, data_dir), plays_of(spark, data_dir))
+
+
+def pregame_features(spark, data_dir):
+    """Both teams' season before every scheduled game, with its lines and result."""
+    plays = plays_of(spark, data_dir)
+    return MO.pregame_features(PO.possessions(plays), plays, schedule_of(spark, data_dir))
+
+
+def win_probability(spark, data_dir):
+    """The home side's chance to win at the end of every possession."""
+    return MO.win_probability(possessions(spark, data_dir))
+
+
+def forecast_games(spark, data_dir, as_of=FO.AS_OF):
+    """Expected scores of the games listed from ``as_of`` on, from all possessions before it."""
+    return FO.forecast_games(possessions(spark, data_dir), schedule_of(spark, data_dir), as_of)

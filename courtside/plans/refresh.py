@@ -134,6 +134,54 @@ def _load_rows(rows: DataFrame, chosen: DataFrame, target: str, mode: str = "rep
         TB.replace_games(rows, target, chosen.select("game_id"), PLAY_COLUMNS)
 
 
+def load_changes(files: DataFrame, plays: DataFrame) -> DataFrame:
+    """What loading each game's newest file would change in the play table, before it is loaded.
+
+    Per game: its file, the rows in the table and in the file, how many play_ids
+    the load would add, remove or change, and which columns it would leave
+    without any value. Rows are compared in all columns, repeats aside.
+    """
+    work = WorkTables(files.sparkSession, "load-changes")
+    chosen = work.save(GF.latest_game_files(files).select("game_id", "path"))
+    named = chosen.select("path", F.col("game_id").alias("_game"))
+    landed = GF.chosen_game_rows(files, chosen).join(named, "path").select("_game", *PLAY_COLUMNS, F.lit(1).alias("_new"))
+    stored = plays.join(chosen.select("game_id"), "game_id", "left_semi")
+    stored = stored.select(F.col("game_id").alias("_game"), *PLAY_COLUMNS, F.lit(0).alias("_new"))
+    # Grouped by whole rows first, so a repeated game's copies are combined before the shuffle.
+    rows = landed.unionByName(stored).groupBy("_game", *PLAY_COLUMNS)
+    rows = rows.agg(F.sum("_new").alias("_file"), F.sum(1 - F.col("_new")).alias("_table"))
+    in_file, in_table = F.col("_file") > 0, F.col("_table") > 0
+
+    def held(side: F.Column) -> list[F.Column]:
+        return [F.max(side & F.col(c).isNotNull()) for c in sorted(PLAY_COLUMNS)]
+
+    by_play = rows.groupBy("_game", F.col("play_id").alias("_play")).agg(
+        F.sum("_file").alias("_file"),
+        F.sum("_table").alias("_table"),
+        F.max(in_file != in_table).alias("_differs"),
+        F.array(*held(in_file)).alias("_file_has"),
+        F.array(*held(in_table)).alias("_table_has"),
+    )
+    any_of = lambda name: F.array(*(F.max(F.col(name)[i]) for i in range(len(PLAY_COLUMNS))))
+    games = by_play.groupBy(F.col("_game").alias("game_id")).agg(
+        F.sum("_table").alias("table_rows"),
+        F.sum("_file").alias("file_rows"),
+        F.count_if(~in_table).alias("plays_added"),
+        F.count_if(~in_file).alias("plays_removed"),
+        F.count_if(in_file & in_table & F.col("_differs")).alias("plays_changed"),
+        any_of("_file_has").alias("_file_has"),
+        any_of("_table_has").alias("_table_has"),
+    )
+    erased = F.array(*(F.when(F.col("_table_has")[i] & ~F.col("_file_has")[i], F.lit(c)) for i, c in enumerate(sorted(PLAY_COLUMNS))))
+    counts = ["table_rows", "file_rows", "plays_added", "plays_removed", "plays_changed"]
+    return chosen.join(games, "game_id", "left").select(
+        "game_id",
+        "path",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce(F.array_compact(erased), F.array().cast("array<string>")).alias("erased_columns"),
+    )
+
+
 REPEATED_PLAYS = "repeated_plays.csv"
 STATUS_FOLDER = "status"
 
