@@ -23,6 +23,7 @@ from courtside.session import ship_package, table
 
 KEY_SETTING = "spark.courtside.pseudonymKey"
 FEISTEL_ROUNDS = 8
+ROWS_AT_ONCE = 1_000  # texts held as Python strings
 SECRET_BLOCK = 512  # characters of a secret that are permuted at once; longer ones have several blocks
 
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
@@ -274,7 +275,7 @@ def with_pseudonyms(documents: DataFrame, key: str, count_name: str | None = Non
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pseudonyms = Pseudonyms(key, back)
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, len(whole), ROWS_AT_ONCE)):
             column = batch.column(place)
             maybe = pc.fill_null(pc.match_substring_regex(column, "(?i)[0-9@]|(passwo?r?d|pwd|token|secret|key)[\"']?\\s*[=:]"), False)
             texts, counts = column.to_pylist() if pc.any(maybe).as_py() else None, [0] * len(column)
