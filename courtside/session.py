@@ -72,6 +72,11 @@ class WorkTables:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
+    def keep(self, *tables: DataFrame) -> None:
+        """Drop all tables that this object wrote but these."""
+        kept = {id(table_) for table_ in tables}
+        self.drop(*(saved for key, (saved, _) in list(self._paths.items()) if key not in kept))
+
 
 def local_session(app: str = "courtside", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session configured as the tests and examples expect."""
