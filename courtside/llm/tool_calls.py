@@ -26,6 +26,8 @@ REFERENCE = r"\$\{([^{}]+)\}"
 
 # A call is known by its identifier, by which time the identifier is asked for (round), and its place in that turn.
 KEY = ["conv_id", "call_id", "round", "nth"]
+# A needed call is the first of its turn.
+NEEDED = ["conv_id", "needed", "needed_round"]
 
 # JSON Schema type names and how Spark names the types of parsed JSON values.
 TYPES = {
@@ -100,20 +102,60 @@ def _needs(calls: DataFrame) -> DataFrame:
     return latest.select(*KEY, "needed", F.greatest(at, F.lit(1)).alias("needed_round"))
 
 
+def _chain_ends(chains: DataFrame, work: WorkTables) -> DataFrame:
+    """Follow calls that need one call each to the end of their chain, at twice the distance in each step.
+
+    ``chains`` has ``KEY`` and the call that is needed (needed, needed_round).
+    Returns them with the first call down the chain that needs none or several,
+    and the steps to it. A ring has no such call and keeps pointing at itself.
+    """
+    ahead = work.save(chains.withColumn("steps", F.lit(1)))
+    longest = ahead.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        beyond = ahead.filter("nth = 1").select(
+            "conv_id", F.col("call_id").alias("needed"), F.col("round").alias("needed_round"), F.struct("needed", "needed_round", "steps").alias("beyond")
+        )
+        joined = ahead.join(beyond, NEEDED, "left")
+        if joined.filter("beyond is not null").isEmpty():
+            break
+        further = lambda name: F.coalesce(F.col(f"beyond.{name}"), F.col(name)).alias(name)
+        steps = F.col("steps") + F.coalesce("beyond.steps", F.lit(0))
+        before, ahead = ahead, work.save(joined.select(*KEY, further("needed"), further("needed_round"), steps.alias("steps")))
+        work.drop(before)
+    return ahead
+
+
 def _levels(calls: DataFrame, work: WorkTables) -> DataFrame:
-    """The level of every call (``KEY``, level); calls that wait for themselves or for an unknown call have none."""
+    """The level of every call (``KEY``, level); calls that wait for themselves or for an unknown call have none.
+
+    Chains are shortened first, so the rounds below run only over calls that
+    need several others.
+    """
     needs = work.save(_needs(calls))
-    waiting = needs.groupBy(*KEY).agg(F.count("*").alias("needs"))
-    ready = calls.join(waiting, KEY, "left_anti").select(*KEY, F.lit(0).alias("level"))
-    settled = work.save(ready)
-    while True:
-        known = settled.filter("nth = 1").select("conv_id", F.col("call_id").alias("needed"), F.col("round").alias("needed_round"), "level")
-        met = needs.join(settled, KEY, "left_anti").join(known, ["conv_id", "needed", "needed_round"])
-        met = met.groupBy(*KEY).agg(F.count("*").alias("met"), F.max("level").alias("level"))
-        following = work.save(met.join(waiting, KEY).filter("met = needs").select(*KEY, (F.col("level") + 1).alias("level")))
+    waiting = work.save(needs.groupBy(*KEY).agg(F.count("*").alias("needs"), F.first(F.struct("needed", "needed_round")).alias("one")))
+    chains = _chain_ends(waiting.filter("needs = 1").select(*KEY, "one.*"), work)
+    ends = chains.filter("nth = 1").select(
+        "conv_id", F.col("call_id").alias("needed"), F.col("round").alias("needed_round"), F.struct("needed", "needed_round", "steps").alias("end")
+    )
+    several = waiting.filter("needs > 1").select(*KEY, "needs")
+    direct = F.struct("needed", "needed_round", F.lit(0).alias("steps"))
+    waits = needs.join(several, KEY).join(ends, NEEDED, "left").select(*KEY, "needs", F.coalesce("end", direct).alias("end"))
+    waits = work.save(waits.select(*KEY, "needs", "end.*"))
+
+    as_needed = lambda levels: levels.filter("nth = 1").select("conv_id", F.col("call_id").alias("needed"), F.col("round").alias("needed_round"), "level")
+    settled = work.save(calls.join(waiting, KEY, "left_anti").select(*KEY, F.lit(0).alias("level")))
+    while not waits.isEmpty():
+        met = waits.join(as_needed(settled), NEEDED).groupBy(*KEY, "needs").agg(F.count("*").alias("met"), F.max(F.col("level") + F.col("steps")).alias("level"))
+        following = work.save(met.filter("met = needs").select(*KEY, (F.col("level") + 1).alias("level")))
         if following.isEmpty():
-            return settled
+            break
         settled = settled.unionByName(following)
+        before, waits = waits, work.save(waits.join(following, KEY, "left_anti"))
+        work.drop(before)
+    chained = chains.join(as_needed(settled), NEEDED).select(*KEY, (F.col("level") + F.col("steps")).alias("level"))
+    levels = work.save(settled.unionByName(chained))
+    work.keep(levels)
+    return levels
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
