@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from courtside.operators.ordering import with_position
+from courtside.operators.ordering import with_position
 from courtside.session import WorkTables, table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SLICE_BITS = 12
-CELLS_A_BUDGET = 1024
+CELLS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def source_targets(sizes: DataFrame, work: WorkTables, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Per source, source_size and the words the mix should take from it.
 
     ``sizes`` has source and size. Sources in order of code points, null last,
@@ -33,23 +35,46 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     A target stops at ``max_repeats`` times its source's size, and what it
     leaves is shared among the others by weight until none is above.
     """
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(order) - 1) % len(weights) + 1)
-    most = F.lit(max_repeats) * F.col("source_size")
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", weight.cast("double"))
-        .withColumn("most", most)
-    )
-    filled = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
-    everything = Window.partitionBy(F.lit(0))
-    before, after = filled.rowsBetween(Window.unboundedPreceding, -1), filled.rowsBetween(0, Window.unboundedFollowing)
-    level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(before), F.lit(0))) / F.sum("weight").over(after)
-    # The level rises with each source that stops early and falls after the last of them.
-    shared = sources.withColumn("level", level).withColumn("level", F.max("level").over(everything))
-    target = F.least(F.col("most").cast("double"), F.col("weight") * F.col("level"))
-    return shared.select("source", "source_size", target.alias("target"))
+    sources = with_position(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), [F.col("source").asc_nulls_last()])
+    weight = F.element_at(F.array(*map(F.lit, weights)), ((F.col("position") - 1) % len(weights) + 1).cast("int"))
+    most = (F.lit(max_repeats) * F.col("source_size")).cast("double")
+    sources = work.save(sources.select("source", "source_size", weight.cast("double").alias("weight"), most.alias("most")))
+    words = sources.agg(F.sum("source_size")).first()[0] or 0
+    # A target is its weight times a level, which rises as sources reach their most and leave words to the others.
+    level, full = 0.0, -1
+    while True:
+        stops = F.col("most") <= F.col("weight") * level
+        sums = sources.agg(F.count_if(stops), F.sum(F.when(stops, F.col("most"))), F.sum(F.when(~stops, F.col("weight")))).first()
+        if sums[0] == full or not sums[2]:
+            break
+        full, level = sums[0], (words - (sums[1] or 0)) / sums[2]
+    return sources.select("source", "source_size", F.least("most", F.col("weight") * level).alias("target"))
+
+
+def _stop(copies: DataFrame, budget: int) -> float | None:
+    """The finish time at which the mix is full: what finishes from then on is not taken. None if all fits.
+
+    ``copies`` has finish and size. The stretch of time that holds the answer is
+    cut into cells, and the cell that goes over the budget is cut again, until
+    its rows finish at one time.
+    """
+    low, high = copies.agg(F.min("finish"), F.max("finish")).first()
+    spent = 0
+    while low is not None:
+        width = (high - low) / CELLS
+        cell = F.least(F.floor((F.col("finish") - low) / width), F.lit(CELLS - 1)) if width else F.lit(0)
+        within = copies.filter(F.col("finish").between(low, high)).groupBy(cell.alias("cell"))
+        cells = within.agg(F.sum("size").alias("words"), F.min("finish").alias("low"), F.max("finish").alias("high")).orderBy("cell").collect()
+        for found in cells:
+            if spent + found["words"] > budget:
+                break
+            spent += found["words"]
+        else:
+            return None
+        if found["low"] == found["high"]:
+            return found["low"]
+        low, high = found["low"], found["high"]
+    return None
 
 
 def schedule_mix(sized: DataFrame, work: WorkTables, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -63,7 +88,7 @@ def schedule_mix(sized: DataFrame, work: WorkTables, weights: tuple[int, ...] =
     slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("sent", F.coalesce(F.sum("words").over(earlier), F.lit(0))).drop("words")
-    targets = source_targets(sized, weights, max_repeats)
+    targets = source_targets(sized, work, weights, max_repeats)
     offsets = slices.join(targets, slices["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     within = Window.partitionBy("source", "slice").orderBy("draw")
     placed = sliced.withColumn("inner", F.sum("size").over(within))
@@ -74,16 +99,10 @@ def schedule_mix(sized: DataFrame, work: WorkTables, weights: tuple[int, ...] =
     placed = work.save(placed.withColumn("finishes", F.when(F.col("size") > 0, finish).otherwise(F.array().cast("array<double>"))).drop("sent", "inner"))
 
     budget = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    cell = F.least(F.floor(F.col("finish") * CELLS_A_BUDGET), F.lit(4 * CELLS_A_BUDGET))
-    copies = placed.select(F.explode("finishes").alias("finish"), "size").withColumn("cell", cell)
-    running = Window.orderBy("cell")
-    cells = copies.groupBy("cell").agg(F.sum("size").alias("words")).withColumn("total", F.sum("words").over(running))
-    last = cells.filter(F.col("total") > budget).orderBy("cell").select("cell", (F.col("total") - F.col("words")).alias("spent")).first()
-    if last is None:
+    work.keep(placed)
+    stop = _stop(placed.select(F.explode("finishes").alias("finish"), "size"), budget)
+    if stop is None:
         return placed
-    finishing = copies.filter(F.col("cell") == last["cell"]).groupBy("finish").agg(F.sum("size").alias("words"))
-    finishing = finishing.withColumn("total", last["spent"] + F.sum("words").over(Window.orderBy("finish")))
-    stop = finishing.filter(F.col("total") > budget).agg(F.min("finish")).first()[0]
     return placed.withColumn("finishes", F.filter("finishes", lambda f: f < F.lit(stop)))
 
 

@@ -13,6 +13,7 @@ from courtside.llm import language_model as LM
 from courtside.llm import mixing as MX
 from courtside.llm import near_duplicates as ND
 from courtside.llm import quality as QU
+from courtside.session import WorkTables
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -124,6 +125,25 @@ def test_mix_reaches_targets_within_a_document(spark):
     assert sum(r.taken for r in got) == sum(len(r.text.split()) for r in MX.mixed_documents(frame).collect())
 
 
+def test_targets_of_many_sources_equal_plain_sharing(spark):
+    rng = random.Random(8)
+    size = {f"site{i:03}": int(rng.paretovariate(0.7)) for i in range(300)} | {None: 50, "blank": 0}
+    order = sorted(size, key=lambda s: (s is None, s or ""))
+    weight = {s: MX.WEIGHTS[i % 3] for i, s in enumerate(order)}
+    target, left = {}, sum(size.values())
+    while True:
+        share = left / sum(weight[s] for s in size if s not in target)
+        above = [s for s in size if s not in target and weight[s] * share >= 3 * size[s]]
+        if not above:
+            break
+        target |= {s: 3 * size[s] for s in above}
+        left -= sum(3 * size[s] for s in above)
+    target |= {s: weight[s] * share for s in size if s not in target}
+    frame = spark.createDataFrame(list(size.items()), "source string, size long")
+    got = {r.source: r.target for r in MX.source_targets(frame, WorkTables(spark, "targets")).collect()}
+    assert got == pytest.approx(target)
+
+
 def test_quality_rules_separate_held_out_documents(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(w.upper() + "!!" if i % 3 == 0 else w for w in words(rng, 60)), "a") for i in range(400)] + odd_rows()
