@@ -1,8 +1,8 @@
 """Allow or block URLs: by rules on host and path, else by a trained classifier.
 
 The classifier is a logistic regression on hashed character n-grams of host
-and path. It learns from a small table of labelled URLs, here those that the
-rules decide, and judges the URLs that no rule fits.
+and path. It learns from a small table of labelled URLs, or from those that the
+rules decide where there is none, and judges the URLs that no rule fits.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,20 +57,13 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return cases
 
 
-def _grams(host: Column, path: Column) -> Column:
-    """Character n-grams of host and path, with a mark at either end."""
-    whole = F.concat(F.lit("^"), host, path, F.lit("$"))
-    runs = [
-        F.when(F.length(whole) >= n, F.transform(F.sequence(F.lit(1), F.greatest(F.length(whole) - n + 1, F.lit(1))), lambda i, n=n: F.substring(whole, i, F.lit(n))))
-        for n in NGRAMS
-    ]
-    return F.concat(*(F.coalesce(run, F.array().cast("array<string>")) for run in runs))
-
-
 def _vectors(urls: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(
-        urls.withColumn("grams", _grams(F.col("host"), F.col("path")))
-    )
+    """Hashed character n-grams of host and path, with a mark at either end."""
+    cut = urls.withColumn("characters", F.split(F.concat(F.lit("^"), "host", "path", F.lit("$")), ""))
+    for n in NGRAMS:
+        cut = NGram(n=n, inputCol="characters", outputCol=f"grams{n}").transform(cut)
+    grams = cut.withColumn("grams", F.concat(*(f"grams{n}" for n in NGRAMS)))
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
 
 
 def learn_blocking(labelled: DataFrame, training_rows: int = TRAINING_ROWS):
@@ -78,17 +71,19 @@ def learn_blocking(labelled: DataFrame, training_rows: int = TRAINING_ROWS):
 
     Returns a function that adds block_chance to rows with host and path. Of
     more than ``training_rows`` rows those with the lowest hashes are used.
-    With one verdict only, that verdict is certain; with none, all is allowed.
+    Both verdicts weigh the same in all, however often each occurs. With one
+    verdict only, that verdict is certain; with none, all is allowed.
     """
     work = WorkTables(labelled.sparkSession, "url-filter")
-    rows = labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label")).distinct()
+    rows = labelled.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label")).dropna().distinct()
     rows = work.save(rows.orderBy(F.xxhash64("host", "path"), "host", "path", "label").limit(training_rows))
-    kinds = [r[0] for r in rows.select("label").distinct().collect()]
-    if len(kinds) < 2:
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
         work.drop(rows)
-        certain = kinds[0] if kinds else 0.0
+        certain = next(iter(counts), 0.0)
         return lambda urls: urls.withColumn("block_chance", F.lit(certain))
-    model = LogisticRegression(regParam=1e-3, maxIter=30).fit(_vectors(rows).select("label", "features"))
+    weighed = _vectors(rows).withColumn("weight", F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values()) / 2)
+    model = LogisticRegression(regParam=1e-3, maxIter=30, weightCol="weight").fit(weighed.select("label", "features", "weight"))
     work.drop(rows)
 
     def judge(urls: DataFrame) -> DataFrame:
@@ -98,9 +93,12 @@ def learn_blocking(labelled: DataFrame, training_rows: int = TRAINING_ROWS):
     return judge
 
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """A verdict on every url of ``pages`` (page_id, url; other columns are ignored).
 
+    ``labelled`` has url and verdict (allow or block) and teaches the
+    classifier; without it, the URLs that the rules decide do.
+
     Returns page_id, host, path, rule (the longest that fits, else null),
     verdict (allow or block) and block_chance (the classifier's estimate, null
     where a rule decides). A null url, or one without ``://``, has an empty
@@ -109,7 +107,8 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     found = longest_rule(F.col("host"), F.col("path"), rules)
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")).withColumn("found", found)
     ruled = urls.filter("found is not null").select("page_id", "host", "path", "found.rule", "found.verdict", F.lit(None).cast("double").alias("block_chance"))
-    judge = learn_blocking(ruled)
+    taught = ruled if labelled is None else labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "verdict")
+    judge = learn_blocking(taught)
     open_urls = judge(urls.filter("found is null").select("page_id", "host", "path"))
     verdict = F.when(F.col("block_chance") >= 0.5, "block").otherwise("allow")
     judged = open_urls.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"), verdict.alias("verdict"), "block_chance")

@@ -202,6 +202,33 @@ def test_longest_rule_decides_and_the_classifier_judges_the_rest(spark):
     assert [(got[i].host, got[i].path, got[i].rule) for i in (81, 82, 83)] == [("example.com", "", None), ("", "", None), ("", "", None)]
 
 
+def test_labelled_addresses_teach_the_classifier(spark):
+    # Addresses made up for the test; allowed ones are twenty times as frequent.
+    address = lambda kind, i: f"http://site{i}.example.org/{kind}/{i}"
+    labelled = [(address("news", i), "allow") for i in range(400)] + [(address("casino", i), "block") for i in range(20)] + [(None, "block"), ("x", None)]
+    urls = [address("news", 1000 + i) for i in range(50)] + [address("casino", 1000 + i) for i in range(50)] + [f"http://a.org/news/{'long' * 25_000}"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, labelled=spark.createDataFrame(labelled, "url string, verdict string")).collect()}
+    assert [got[i] for i in range(100)] == ["allow"] * 50 + ["block"] * 50 and len(got) == 101
+
+
+def test_levels_of_long_chains_equal_a_plain_walk(spark):
+    # Calls made up for the test: a chain of 200, calls that need several others, a ring, and calls that wait for either.
+    uses = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(200)}
+    uses |= {"m1": ["c150", "c20"], "m2": ["m1", "c199", "c0"], "t1": ["m2"], "t2": ["t1"], "m3": ["t2", "m1"]}
+    uses |= {"r0": ["r2"], "r1": ["r0"], "r2": ["r1"], "w": ["r1"], "v": ["w", "c3"], "u": ["unknown"], "s": ["u"]}
+    level = {}
+    while True:
+        ready = {i: max((level[n] + 1 for n in own), default=0) for i, own in uses.items() if i not in level and all(n in level for n in own)}
+        if not ready:
+            break
+        level |= ready
+    kind = "conv_id long, turn long, text string, tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string"
+    calls = [(i, "find", json.dumps({"q": " ".join(f"${{{n}}}" for n in own)})) for i, own in uses.items()]
+    rows = link_tool_calls(spark.createDataFrame([(1, 0, None, calls, None)], kind), {}).collect()
+    assert {r.call_id: r.level for r in rows} == {i: level.get(i) for i in uses} and level["m3"] == 203
+
+
 def test_tool_calls_follow_what_they_need(spark):
     schemas = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}}, "required": ["q"]}}
     call = lambda i, **arguments: (i, "find", json.dumps(arguments))
