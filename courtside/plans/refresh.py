@@ -249,12 +249,19 @@ def refresh_possession_table(files: DataFrame, plays_target: str, store: str) ->
     their stored rows; other games and dates are not touched.
     """
     spark = files.sparkSession
-    touched = _load_newest(files, plays_target).select("game_id")
-    fresh = PO.possessions(TB.read_games(spark, plays_target, touched))
-    TB.replace_games(fresh, store, touched, POSSESSION_COLUMNS)
+    refresh_possessions(spark, _load_newest(files, plays_target), plays_target, store)
     return TB.read_possession_store(spark, store)
 
 
+def refresh_possessions(spark: SparkSession, touched: DataFrame, plays_target: str, store: str) -> None:
+    """Replace the stored possessions of the touched games by those of their stored plays."""
+    work = WorkTables(spark, "possessions")
+    # Saved, since the replacement reads them for their dates first.
+    fresh = work.save(PO.possessions(TB.read_games(spark, plays_target, touched)))
+    TB.replace_games(fresh, store, touched, POSSESSION_COLUMNS)
+    work.drop(fresh)
+
+
 def build_possession_store(plays: DataFrame, store: str) -> DataFrame:
     """Write possessions over plays as a date-partitioned store."""
     PO.possessions(plays).hint("rebalance", TB.PARTITION_COLUMN).write.mode("overwrite").partitionBy(TB.PARTITION_COLUMN).parquet(store)
