@@ -189,15 +189,19 @@ def team_possession_efficiency(poss: DataFrame) -> DataFrame:
 def repeated_loads(plays: DataFrame) -> DataFrame:
     """Per game: rows, distinct rows and the most copies of one row.
 
-    The first aggregate groups by every column, so copies are combined
-    map-side and a heavily repeated game spreads over the whole shuffle.
+    Only games that hold copies have their rows compared in every column. That
+    aggregate groups by all of them, so copies are combined map-side and a
+    heavily repeated game spreads over the whole shuffle.
     """
-    copies = runs.collapse_copies(plays.select(*PLAY_COLUMNS), PLAY_COLUMNS)
-    return copies.groupBy("game_id").agg(
+    once, repeated = runs.split_by_copies(plays.select(*PLAY_COLUMNS), PLAY_COLUMNS)
+    rows = F.count(F.lit(1)).cast("long")
+    single = once.groupBy("game_id").agg(rows.alias("total_rows"), rows.alias("distinct_rows"), F.lit(1).cast("long").alias("max_copies"))
+    copies = runs.collapse_copies(repeated, PLAY_COLUMNS).groupBy("game_id").agg(
         F.sum(runs.COPIES).cast("long").alias("total_rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        rows.alias("distinct_rows"),
         F.max(runs.COPIES).cast("long").alias("max_copies"),
     )
+    return single.unionByName(copies)
 
 
 def play_type_counts(plays: DataFrame) -> DataFrame:
