@@ -352,13 +352,15 @@ def _player_name(name: F.Column) -> F.Column:
 def player_box_scores(plays: DataFrame) -> DataFrame:
     """Per game, team and player: points, shots made and tried, assists and rebounds.
 
-    Plays count once however often a game was loaded. The distinct plays are an
-    aggregate over all the columns that matter, so a re-appended game's copies
-    are combined before the shuffle and its plays spread over all tasks. Each
-    play then gives one row per player that it names.
+    Plays count once however often a game was loaded. Only games that hold
+    copies pay for that: their distinct plays are an aggregate over all the
+    columns that matter, so copies are combined before the shuffle and a game's
+    plays spread over all tasks. Each play then gives one row per player that it
+    names.
     """
     ld = T.lowered()
-    distinct = plays.select(*BOX_SCORE_COLUMNS).distinct()
+    once, repeated = runs.split_by_copies(plays.select(*BOX_SCORE_COLUMNS), BOX_SCORE_COLUMNS)
+    distinct = once.unionByName(repeated.distinct())
     named = distinct.select(
         "*",
         PL.resolved_action_team().alias("team"),
