@@ -3,9 +3,9 @@
 A game is a row of turns, taken by the sides one after the other. Each turn is
 one of the owner's possessions so far or one of those that its opponent has
 defended, with the points and the seconds that it took; the turn that uses up
-the clock is the last. Nothing is simulated: going from the end of the game to
-its start, second by second, gives the expected points exactly, and the mean and
-spread of the final margin, from which follows the chance to win.
+the clock is the last. Nothing is simulated: the expected points follow exactly
+from those with less time left, and so do the mean and spread of the final
+margin, which give the chance to win.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtside import rules
 from courtside.operators.modelling import listed_games, team_name
-from courtside.session import ship_package
+from courtside.session import WorkTables, ship_package
 
 AS_OF = "2024-03-07"
 GAMES_AT_ONCE = 64
@@ -50,45 +50,56 @@ def _mixture(first: list[dict], second: list[dict], everything: list[dict], seco
     return out
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row by row the product of two power series, cut to their length."""
+    n = a.shape[-1]
+    size = -(-2 * n // 256) * 256  # transforms are fast at such sizes
+    return np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:, :n]
+
+
+def _inverse(a: np.ndarray) -> np.ndarray:
+    """Row by row one divided by a power series, with twice as many terms right after each step."""
+    out, n = 1 / a[:, :1], a.shape[-1]
+    while out.shape[-1] < n:
+        longer = min(2 * out.shape[-1], n)
+        out = np.pad(out, ((0, 0), (0, longer - out.shape[-1])))
+        out = 2 * out - _times(out, _times(out, a[:, :longer]))
+    return out
+
+
 def expected_results(home: np.ndarray, away: np.ndarray) -> np.ndarray:
     """Per game the expected points of both sides and the home side's chance to win.
 
     ``home`` and ``away`` hold each side's turns, a matrix as from ``_mixture``
-    per game; all games are worked out together.
+    per game; all games are worked out together. What is to come with a given
+    time left is what the next turn brings and what follows on the time that it
+    leaves. Taken as power series over the seconds left, these sums are
+    products, and the two sides' equations are solved for all seconds at once.
     """
-    games, _, seconds = home.shape
-    seconds -= 1
-    longest = max(1, *(int(np.flatnonzero(side[:, 0].any(axis=0)).max(initial=0)) for side in (home, away)))
-    # By owner of the next turn: home points, away points and squared margin to come, by seconds left.
-    # The first columns stand for no time left.
-    ahead = np.zeros((2, games, 3, longest + seconds))
-    sides = ((home, 1, 0), (away, -1, 1))
-    backwards = [side[:, :, longest:0:-1] for side, _, _ in sides]
-    chances = [np.ascontiguousarray(b[:, 0, :, None]) for b in backwards]
-    scores = [np.ascontiguousarray(b[:, 1, :, None]) for b in backwards]
-    totals = [side.sum(axis=2) for side, _, _ in sides]
-    # A turn may take no time; then the other side goes on at the same second.
-    none = np.stack((home[:, 0, 0], away[:, 0, 0]))[:, :, None]
-    scored_at_once = np.stack((home[:, 1, 0], -away[:, 1, 0]))
-    moving = 1 - none[0] * none[1]
-    for left in range(1, seconds + 1):
-        now = np.empty((2, games, 3))
-        for owner, (_, sign, own) in enumerate(sides):
-            later = ahead[1 - owner, :, :, left - 1 : left - 1 + longest]
-            now[owner] = (later @ chances[owner])[:, :, 0]
-            now[owner, :, own] += totals[owner][:, 1]
-            margins = (later[:, :2] @ scores[owner])[:, :, 0]
-            now[owner, :, 2] += totals[owner][:, 2] + 2 * sign * (margins[:, 0] - margins[:, 1])
-        points = (now[:, :, :2] + none * now[::-1, :, :2]) / moving
-        now[:, :, 2] += 2 * scored_at_once * (points[::-1, :, 0] - points[::-1, :, 1])
-        ahead[:, :, :2, left - 1 + longest] = points
-        ahead[:, :, 2, left - 1 + longest] = (now[:, :, 2] + none[:, :, 0] * now[::-1, :, 2]) / moving[:, 0]
-    home_points, away_points, square = ahead[:, :, :, -1].mean(axis=0).T  # a coin decides who begins
-    lead = home_points - away_points
+    (h, h_scored, _), (a, a_scored, _) = home.swapaxes(0, 1), away.swapaxes(0, 1)
+    _, h_points, h_squares = home.sum(axis=2).T[:, :, None]
+    _, a_points, a_squares = away.sum(axis=2).T[:, :, None]
+    both = -_times(h, a)
+    both[:, 0] += 1
+    rounds = _inverse(both)
+    some_time = np.ones(h.shape)
+    some_time[:, 0] = 0  # without time left nothing is to come
+    turns = _times(rounds, some_time)
+    # By owner of the next turn: home points, away points, then the squared margin.
+    home_points = h_points * turns, _times(a, h_points * turns)
+    away_points = _times(h, a_points * turns), a_points * turns
+    margins = [x - y for x, y in zip(home_points, away_points)]
+    h_own = h_squares * some_time + 2 * _times(h_scored, margins[1])
+    a_own = a_squares * some_time - 2 * _times(a_scored, margins[0])
+    h_square = _times(rounds, h_own + _times(h, a_own))
+    squares = h_square, a_own + _times(a, h_square)
+    # A coin decides who begins.
+    home_total, away_total, square = ((x[:, -1] + y[:, -1]) / 2 for x, y in (home_points, away_points, squares))
+    lead = home_total - away_total
     spread = np.sqrt(np.maximum(square - lead**2, 0))
     certain = np.sign(np.round(lead, 6))
     chance = [(1 + (math.erf(x / s / math.sqrt(2)) if s > 1e-6 else c)) / 2 for x, s, c in zip(lead, spread, certain)]
-    return np.stack((home_points, away_points, np.array(chance)))
+    return np.stack((home_total, away_total, np.array(chance)))
 
 
 def forecast_games(poss: DataFrame, schedule: DataFrame, as_of=AS_OF, game_seconds: int = rules.GAME_SECONDS) -> DataFrame:
@@ -108,6 +119,8 @@ def forecast_games(poss: DataFrame, schedule: DataFrame, as_of=AS_OF, game_secon
         seconds.cast("int").alias("seconds"),
         F.coalesce("possession_points", F.lit(0)).cast("double").alias("points"),
     )
+    # Saved, since each of a game's parts is summed from them.
+    known = WorkTables(poss.sparkSession, "forecast").save(known)
     games = listed_games(schedule).filter(F.col("date") >= day).select(*GAME)
     told = games
     for part in PARTS:
@@ -131,4 +144,5 @@ def forecast_games(poss: DataFrame, schedule: DataFrame, as_of=AS_OF, game_secon
     kind = "game_id long, date date, home string, away string, home_points double, away_points double, home_win_probability double"
     # Few bytes but much work a game, so the number of tasks is not left to Spark.
     tasks = int(poss.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return told.repartition(tasks, "game_id").mapInArrow(forecast, kind)
+    # By two columns, as Spark leaves out a shuffle by the one that the games are grouped by already.
+    return told.repartition(tasks, "game_id", "date").mapInArrow(forecast, kind)
